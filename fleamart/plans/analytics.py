@@ -68,3 +68,12 @@ def price_outliers_by_model(spark: SparkSession, folder: str, family: str = cata
     """Listings priced outside 1.5 interquartile ranges of their model's quartiles."""
     out = ops.price_outliers(_listings(spark, folder, family))
     return out.select("title", "context", "model", "price", "lower", "upper")
+
+
+def predict_listing_price(spark: SparkSession, folder: str, family: str = catalogue.DEFAULT_FAMILY) -> DataFrame:
+    """A fair price per cleaned, classified listing from its model, storage, condition,
+    care plan and battery, learned on four fifths of the listings."""
+    from fleamart.operators import pricing
+
+    scored = pricing.predict_prices(_listings(spark, folder, family))
+    return scored.select("title", "context", "model", "price", "predicted_price", "held_out")
