@@ -6,6 +6,11 @@ similarity of at least t must share one of the first ``n - ceil(t * n) + 1``
 grams of each set of size n. Only texts sharing such a rare prefix gram are
 paired, sizes must be within a factor t, and every candidate is verified by its
 exact similarity, so no qualifying pair is missed and none below t is returned.
+
+The positional filter (Xiao et al. 2008) drops a shared gram at ranks i and j of
+sets of sizes m and n when ``1 + min(m - i, n - j)`` is below the overlap a
+qualifying pair needs, ``t / (1 + t) * (m + n)``: at the first gram two qualifying
+sets share, that bound always holds, so the pair still appears.
 """
 
 from __future__ import annotations
@@ -14,6 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Guards size bounds against floating-point error, so a bound is never tighter than exact.
+_EPS = 1e-9
+
+
 def gram_sets(texts: DataFrame, col: str = "text", n: int = 3) -> DataFrame:
     """(tid, grams, size): the distinct character n-grams of each text."""
     length = F.char_length(F.col(col))
@@ -34,14 +43,21 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text") -> Data
     ranked = exploded.join(freq, "gram").withColumn(
         "rank", F.row_number().over(Window.partitionBy("tid").orderBy("freq", "gram"))
     )
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.where(F.col("rank") <= prefix_len).select("tid", "size", "gram")
+    t = F.lit(threshold)
+    prefix_len = F.col("size") - F.ceil(F.col("size") * t - _EPS) + 1
+    prefix = ranked.where(F.col("rank") <= prefix_len).select("tid", "size", "gram", "rank")
     a, b = prefix.alias("a"), prefix.alias("b")
+    sa_, sb_ = F.col("a.size"), F.col("b.size")
+    needed = F.ceil(t / (1 + t) * (sa_ + sb_) - _EPS)
+    room = 1 + F.least(sa_ - F.col("a.rank"), sb_ - F.col("b.rank"))
     candidates = (
-        a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.tid") < F.col("b.tid")))
-        .where(
-            (F.col("b.size") >= F.col("a.size") * F.lit(threshold))
-            & (F.col("a.size") >= F.col("b.size") * F.lit(threshold))
+        a.join(
+            b,
+            (F.col("a.gram") == F.col("b.gram"))
+            & (F.col("a.tid") < F.col("b.tid"))
+            & (sb_ >= sa_ * t - _EPS)
+            & (sa_ >= sb_ * t - _EPS)
+            & (room >= needed),
         )
         .select(F.col("a.tid").alias("tid_a"), F.col("b.tid").alias("tid_b"))
         .distinct()
