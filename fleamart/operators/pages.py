@@ -110,33 +110,45 @@ def listing_columns(df: DataFrame) -> DataFrame:
     """Typed listing fields and the first reason, if any, a fetch cannot become a post.
 
     Adds title, price_label, meta_line, context, location, price, upload_token,
-    upload_date, status and reject_reason to rows of parsed listing fetches.
+    upload_date, status and reject_reason to rows of parsed listing fetches. The
+    fields are derived in stages, so each split and token is computed once per row.
     """
-    lines = header_lines(F.col("header_text"))
-    pieces = F.split(F.col("article_text"), P.LOCATION_MARKER, -1)
-    token = dates.extract_date_token(F.get(lines, 2))
-    price = casts.parse_price_label(F.get(lines, 1))
+    lines = df.withColumns(
+        {
+            "_lines": header_lines(F.col("header_text")),
+            "_pieces": F.split(F.col("article_text"), P.LOCATION_MARKER, -1),
+        }
+    )
+    fields = lines.withColumns(
+        {
+            "title": F.get("_lines", 0),
+            "price_label": F.get("_lines", 1),
+            "meta_line": F.get("_lines", 2),
+            "context": F.get("_pieces", 0),
+            "location": F.get("_pieces", 1),
+            "_line_count": F.size("_lines"),
+        }
+    ).drop("_lines", "_pieces")
+    typed = fields.withColumns(
+        {
+            "price": casts.parse_price_label(F.col("price_label")),
+            "upload_token": dates.extract_date_token(F.col("meta_line")),
+            "status": F.coalesce(F.col("badge") == P.SOLD_BADGE, F.lit(False)).cast("int"),
+        }
+    )
     reason = (
         F.when(F.col("article_text").isNull(), F.lit("no_article"))
         .when(~F.col("has_h1"), F.lit("no_title"))
-        .when(F.size(lines) < 3, F.lit("short_header"))
-        .when(price.isNull(), F.lit("bad_price"))
-        .when(dates.day_count_is_bad(token), F.lit("bad_day_count"))
+        .when(F.col("_line_count") < 3, F.lit("short_header"))
+        .when(F.col("price").isNull(), F.lit("bad_price"))
+        .when(dates.day_count_is_bad(F.col("upload_token")), F.lit("bad_day_count"))
     )
-    return df.withColumns(
+    return typed.withColumns(
         {
-            "title": F.get(lines, 0),
-            "price_label": F.get(lines, 1),
-            "meta_line": F.get(lines, 2),
-            "context": F.get(pieces, 0),
-            "location": F.get(pieces, 1),
-            "price": price,
-            "upload_token": token,
-            "upload_date": dates.resolve_relative_date(token, F.col("fetched_at")),
-            "status": F.coalesce(F.col("badge") == P.SOLD_BADGE, F.lit(False)).cast("int"),
+            "upload_date": dates.resolve_relative_date(F.col("upload_token"), F.col("fetched_at")),
             "reject_reason": reason,
         }
-    )
+    ).drop("_line_count")
 
 
 POST_FIELDS = ("title", "context", "price", "upload_date", "location", "status", "img_url", "upload_token")

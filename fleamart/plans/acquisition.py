@@ -87,7 +87,9 @@ def harvest_links(terms: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE
     """Registry rows (num, site_name, keyword) from the latest fetch of each frontier URL,
     with the band and page they came from."""
     frontier = reg_ops.search_frontier(terms, site)
-    latest = ops.latest_fetch(ops.search_fetches(parsed), "url", ["links"])
+    # Copies of one fetch are identical, so the latest fetch needs no de-duplication first.
+    search = parsed.where(F.col("url").contains("/search/"))
+    latest = ops.latest_fetch(search, "url", ["links"])
     pages = frontier.join(latest, "url").where(F.col("links").isNotNull())
     links = pages.select("keyword", "min_price", "page", "url", "fetched_at", F.inline("links"))
     num = casts.parse_listing_num(F.col("href"))
@@ -104,7 +106,7 @@ def harvest_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_listing_pages(parsed: DataFrame) -> DataFrame:
     """Per listing-page URL, the typed fields and reject reason of its latest fetch."""
-    rows = ops.listing_columns(ops.listing_fetches(parsed))
+    rows = ops.listing_columns(parsed.where(F.col("url").contains("/product/")))
     return ops.latest_fetch(rows, "url", [*ops.POST_FIELDS, "reject_reason"])
 
 
@@ -133,7 +135,8 @@ def resume_post_extraction(spark: SparkSession, folder: str) -> DataFrame:
 def latest_parsable_listings(registry: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per registry listing number, the fields of its latest parsable page fetch and that fetch time."""
     nums = registry.select("num").distinct().withColumn("url", reg_ops.detail_url(F.col("num"), site))
-    rows = ops.listing_columns(ops.listing_fetches(parsed)).where(F.col("reject_reason").isNull())
+    listing = parsed.where(F.col("url").contains("/product/"))
+    rows = ops.listing_columns(listing).where(F.col("reject_reason").isNull())
     latest = ops.latest_fetch(rows, "url", list(ops.POST_FIELDS))
     return nums.join(latest, "url").select("num", *ops.POST_FIELDS, "fetched_at")
 
