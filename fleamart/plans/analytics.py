@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleamart.functions import catalogue
 from fleamart.operators import analytics as ops
+from fleamart.plans import sql_snippets as S
 from fleamart.plans.enrichment import classified_clean_listings
 
 
@@ -77,3 +78,85 @@ def predict_listing_price(spark: SparkSession, folder: str, family: str = catalo
 
     scored = pricing.predict_prices(_listings(spark, folder, family))
     return scored.select("title", "context", "model", "price", "predicted_price", "held_out")
+
+
+# Reference SQL (DuckDB) over cleaned, classified listings of the default family.
+_CLASSIFIED = S.classified_sql(S.clean_listings_sql())
+
+MONTHLY_PRICE_BY_MODEL_SQL = f"""
+SELECT model, precision, period, count(*) AS listings, avg(price) AS avg_price, quantile_cont(price, 0.5) AS median_price
+FROM (
+  SELECT model, price,
+         CASE WHEN year(upload_date) = 23 THEN 'year' WHEN year(upload_date) BETWEEN 1000 AND 1999 THEN 'month' ELSE 'day' END AS precision,
+         CASE WHEN year(upload_date) = 23 THEN DATE '2023-01-01'
+              WHEN year(upload_date) BETWEEN 1000 AND 1999 THEN make_date(year(upload_date) + 1000, month(upload_date), 1)
+              ELSE make_date(year(upload_date), month(upload_date), 1) END AS period
+  FROM ({_CLASSIFIED}))
+GROUP BY model, precision, period
+"""
+
+PRICE_BY_MODEL_AND_STORAGE_SQL = f"""
+SELECT model, storage, count(*) AS listings, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM (SELECT model, price, CASE WHEN features[1] LIKE '%GB' THEN features[1] END AS storage FROM ({_CLASSIFIED}))
+GROUP BY model, storage
+"""
+
+SOLD_RATE_BY_MODEL_SQL = f"""
+SELECT model, count(*) AS listings, count(*) FILTER (WHERE status = 1) AS sold, count(*) FILTER (WHERE status = 0) AS unsold,
+       CASE WHEN count(*) FILTER (WHERE status IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE status = 1) / count(*) FILTER (WHERE status IN (0, 1)) END AS sold_share,
+       avg(price) FILTER (WHERE status = 1) AS avg_price_sold, avg(price) FILTER (WHERE status = 0) AS avg_price_unsold
+FROM ({_CLASSIFIED}) GROUP BY model
+"""
+
+BATTERY_HEALTH_DISTRIBUTION_SQL = f"""
+SELECT model, band, listings, listings / sum(listings) OVER (PARTITION BY model) AS share FROM (
+  SELECT model, CASE WHEN battery = -1 THEN 'unknown' WHEN battery BETWEEN 0 AND 79 THEN 'below_80'
+                     WHEN battery BETWEEN 80 AND 89 THEN '80_89' WHEN battery BETWEEN 90 AND 99 THEN '90_99'
+                     WHEN battery = 100 THEN '100' WHEN battery > 100 THEN 'over_100' END AS band,
+         count(*) AS listings
+  FROM ({_CLASSIFIED}) GROUP BY 1, 2)
+"""
+
+PRICE_BY_CONDITION_SQL = f"""
+SELECT model, condition, count(*) AS listings, avg(price) AS avg_price, quantile_cont(price, 0.5) AS median_price FROM (
+  SELECT model, price,
+         CASE WHEN list_contains(features, '미개봉') THEN 'sealed' WHEN list_contains(features, '부품용') THEN 'parts'
+              WHEN len(list_intersect(features, ['기스', '깨짐', '잔상', '흠집', '파손', '찍힘'])) > 0 THEN 'defect'
+              ELSE 'clean' END AS condition
+  FROM ({_CLASSIFIED}))
+GROUP BY model, condition
+"""
+
+CARE_PLAN_PRICE_PREMIUM_SQL = f"""
+SELECT model, count(*) FILTER (WHERE care) AS listings_with, count(*) FILTER (WHERE NOT care) AS listings_without,
+       avg(price) FILTER (WHERE care) AS avg_with, avg(price) FILTER (WHERE NOT care) AS avg_without,
+       avg(price) FILTER (WHERE care) - avg(price) FILTER (WHERE NOT care) AS premium
+FROM (SELECT model, price, list_contains(features, '애플케어플러스') AS care FROM ({_CLASSIFIED})) GROUP BY model
+"""
+
+PRICE_PERCENTILE_WITHIN_MODEL_SQL = f"""
+SELECT title, context, model, price, percent_rank() OVER (PARTITION BY model ORDER BY price) AS pct FROM ({_CLASSIFIED})
+"""
+
+ROLLING_PRICE_BY_MODEL_SQL = f"""
+WITH x AS (SELECT model, upload_date AS day, price FROM ({_CLASSIFIED}) WHERE year(upload_date) >= 2000),
+     days AS (SELECT DISTINCT model, day FROM x)
+SELECT d.model, d.day, count(*) AS listings_7d, quantile_cont(x.price, 0.5) AS median_7d
+FROM days d JOIN x ON x.model = d.model AND x.day BETWEEN d.day - 6 AND d.day
+GROUP BY d.model, d.day
+"""
+
+BATTERY_PRICE_CORRELATION_SQL = f"""
+SELECT model, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND min(battery) <> max(battery) AND min(price) <> max(price) THEN corr(battery, price) END AS r
+FROM ({_CLASSIFIED}) WHERE battery BETWEEN 50 AND 100 GROUP BY model
+"""
+
+PRICE_OUTLIERS_BY_MODEL_SQL = f"""
+WITH c AS ({_CLASSIFIED}),
+     b AS (SELECT model, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3 FROM c GROUP BY model)
+SELECT title, context, c.model, price, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM c JOIN b ON c.model = b.model
+WHERE price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1)
+"""

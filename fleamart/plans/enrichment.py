@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleamart.functions import catalogue, text
 from fleamart.operators import cleaning as clean_ops
 from fleamart.operators import enrichment as ops
+from fleamart.plans import sql_snippets as S
 from fleamart.sources.tables import read_table
 
 
@@ -113,3 +114,42 @@ def classified_clean_listings(
     """Cleaned, classified listings keeping title, body and the structured attribute columns."""
     cleaned = clean_ops.clean_listings(read_table(spark, folder, "raw_listings"))
     return ops.classified(cleaned, family)
+
+
+# Reference SQL (DuckDB) for the enrichment jobs; see plans/sql_snippets.py.
+CLASSIFY_MODEL_SQL = f"SELECT DISTINCT title, {S.model_case('title', 'iPhone14')} AS model FROM posts"
+
+CLASSIFY_MODEL_ALL_FAMILIES_SQL = f"""
+WITH titles AS (SELECT title FROM posts UNION SELECT title FROM raw_listings)
+SELECT * FROM (
+  SELECT title, 'iPhone14' AS family, {S.model_case('title', 'iPhone14')} AS model FROM titles WHERE title IS NOT NULL
+  UNION ALL
+  SELECT title, 'iPhone13' AS family, {S.model_case('title', 'iPhone13')} AS model FROM titles WHERE title IS NOT NULL
+) WHERE model <> 'None'
+"""
+
+EXTRACT_STORAGE_SQL = f"SELECT DISTINCT title, context, {S.storage_expr('title', 'context')} AS storage FROM posts"
+
+TAG_CONDITION_SQL = f"""
+SELECT DISTINCT context, list_filter([{', '.join(S.tag_exprs('title', 'context')[1:-1])}], lambda x: x IS NOT NULL) AS tags
+FROM posts
+"""
+
+TAG_CARE_PLAN_SQL = f"""
+SELECT DISTINCT context, regexp_matches(context, '{S.CARE}') AS care FROM posts WHERE context IS NOT NULL
+"""
+
+EXTRACT_BATTERY_SQL = f"SELECT DISTINCT context, {S.battery_expr('context')} AS battery FROM posts"
+
+ASSEMBLE_FEATURES_SQL = f"SELECT DISTINCT title, context, {S.feature_list('title', 'context')} AS feature_list FROM posts"
+
+ENRICH_LISTINGS_SQL = S.enriched_sql("SELECT * FROM posts")
+
+PREVIEW_ENRICHED_LISTINGS_SQL = f"""
+SELECT * FROM ({ENRICH_LISTINGS_SQL})
+ORDER BY model NULLS FIRST, feature_list NULLS FIRST, battery NULLS FIRST, upload_date NULLS FIRST,
+         price NULLS FIRST, status NULLS FIRST, location NULLS FIRST, img_url NULLS FIRST
+LIMIT 20
+"""
+
+CLEAN_AND_ENRICH_LISTINGS_SQL = S.enriched_sql(S.clean_listings_sql())
