@@ -90,3 +90,18 @@ SELECT place, count(DISTINCT id) AS listings FROM (
   SELECT id, coalesce(nullif(regexp_replace(location, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ''), '-') AS place FROM posts)
 GROUP BY place
 """
+
+
+SEARCH_FRONTIER_SQL = """
+SELECT keyword, b.min_price, b.min_price + 499999 AS max_price, p.page,
+       'https://market.example.com/search/' || replace(replace(url_encode(term), '%20', '+'), '~', '%7E')
+       || '?page=' || p.page || '&saleYn=SALE_Y&sort=RECENT_SORT&minPrice=' || b.min_price
+       || '&maxPrice=' || (b.min_price + 499999) || '&productFilterType=APP' AS url
+FROM search_terms,
+     (SELECT CAST(unnest(range(0, 3000000, 500000)) AS INTEGER) AS min_price) b,
+     (SELECT CAST(unnest(range(1, 126)) AS INTEGER) AS page) p
+"""
+
+MISSING_SEARCH_PAGES_SQL = f"""
+SELECT * FROM ({SEARCH_FRONTIER_SQL}) f WHERE NOT EXISTS (SELECT 1 FROM stored_pages s WHERE s.url = f.url)
+"""
