@@ -11,6 +11,10 @@ The positional filter (Xiao et al. 2008) drops a shared gram at ranks i and j of
 sets of sizes m and n when ``1 + min(m - i, n - j)`` is below the overlap a
 qualifying pair needs, ``t / (1 + t) * (m + n)``: at the first gram two qualifying
 sets share, that bound always holds, so the pair still appears.
+
+A gram shared by many prefixes is split into blocks of about ``block_rows`` texts,
+and each pair of blocks is joined as its own key, so the comparisons of a hot gram
+are spread over many tasks; each pair of texts still meets exactly once per gram.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ def gram_sets(texts: DataFrame, col: str = "text", n: int = 3) -> DataFrame:
     return texts.select("tid", F.array_sort(grams).alias("grams")).withColumn("size", F.size("grams"))
 
 
-def similar_pairs(texts: DataFrame, threshold: float, col: str = "text") -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, col: str = "text", block_rows: int = 2048) -> DataFrame:
     """Pairs (tid_a < tid_b) of texts whose 3-gram Jaccard similarity is at least ``threshold``.
 
     ``texts`` has a unique ``tid`` and a text column of at least three characters.
@@ -46,7 +50,11 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text") -> Data
     t = F.lit(threshold)
     prefix_len = F.col("size") - F.ceil(F.col("size") * t - _EPS) + 1
     prefix = ranked.where(F.col("rank") <= prefix_len).select("tid", "size", "gram", "rank")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    load = prefix.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
+    blocked = prefix.join(load, "gram").withColumn("block", F.pmod(F.xxhash64("tid"), F.col("blocks")).cast("int"))
+    pairs_of_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = blocked.withColumn("other", pairs_of_blocks).alias("a")
+    b = blocked.withColumn("other", pairs_of_blocks).alias("b")
     sa_, sb_ = F.col("a.size"), F.col("b.size")
     needed = F.ceil(t / (1 + t) * (sa_ + sb_) - _EPS)
     room = 1 + F.least(sa_ - F.col("a.rank"), sb_ - F.col("b.rank"))
@@ -54,6 +62,8 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text") -> Data
         a.join(
             b,
             (F.col("a.gram") == F.col("b.gram"))
+            & (F.col("a.block") == F.col("b.other"))
+            & (F.col("a.other") == F.col("b.block"))
             & (F.col("a.tid") < F.col("b.tid"))
             & (sb_ >= sa_ * t - _EPS)
             & (sa_ >= sb_ * t - _EPS)
@@ -72,7 +82,9 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text") -> Data
     )
 
 
-def near_duplicate_texts(texts: DataFrame, threshold: float = 0.8, min_chars: int = 20) -> DataFrame:
+def near_duplicate_texts(
+    texts: DataFrame, threshold: float = 0.8, min_chars: int = 20, block_rows: int = 2048
+) -> DataFrame:
     """Distinct texts (column ``text``) of at least ``min_chars`` characters paired with
     their near copies: (text_a < text_b by code point, similarity)."""
     distinct = (
@@ -82,7 +94,7 @@ def near_duplicate_texts(texts: DataFrame, threshold: float = 0.8, min_chars: in
         .withColumn("tid", F.monotonically_increasing_id())
         .checkpoint()
     )
-    pairs = similar_pairs(distinct, threshold)
+    pairs = similar_pairs(distinct, threshold, block_rows=block_rows)
     ta = distinct.select(F.col("tid").alias("tid_a"), F.col("text").alias("ta"))
     tb = distinct.select(F.col("tid").alias("tid_b"), F.col("text").alias("tb"))
     named = pairs.join(ta, "tid_a").join(tb, "tid_b")

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleamart.operators import similarity
@@ -49,7 +50,8 @@ def test_repost_groups_match_union_find(spark, sf0001):
     assert got == want
 
 
-def test_near_copies_match_all_pairs(spark, sf0001):
+@pytest.mark.parametrize("block_rows", [2048, 3])
+def test_near_copies_match_all_pairs(spark, sf0001, block_rows):
     bodies = [r.context for r in read_table(spark, sf0001, "raw_listings").select("context").distinct().collect()]
     # Made-up near copies of one body for the test: one character changed, one appended.
     base = next(b for b in bodies if b and len(b) > 60)
@@ -62,6 +64,6 @@ def test_near_copies_match_all_pairs(spark, sf0001):
         if s >= 0.8:
             want[(min(a, b), max(a, b))] = round(s, 9)
     df = spark.createDataFrame([(t,) for t in bodies + extra], "text string")
-    got = {(r.text_a, r.text_b): round(r.similarity, 9) for r in similarity.near_duplicate_texts(df, 0.8).collect()}
+    got = {(r.text_a, r.text_b): round(r.similarity, 9) for r in similarity.near_duplicate_texts(df, 0.8, block_rows=block_rows).collect()}
     assert got == want
     assert len(want) >= 2
