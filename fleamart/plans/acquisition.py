@@ -167,3 +167,19 @@ def price_drops(spark: SparkSession, folder: str) -> DataFrame:
     with_prev = ops.previous_in_order(priced, "num", "fetched_at", "price", F.to_date("fetched_at"))
     drops = with_prev.where(F.col("price") < F.col("previous_price"))
     return drops.select("num", "fetched_at", "previous_price", "price")
+
+
+def harvest_band_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search keyword and price band: result pages stored, registry rows they give and
+    distinct listing numbers, from the latest fetch of each frontier URL.
+
+    Shows which bands are exhausted before their last page and which keep yielding,
+    so the band width and page depth of the crawl can be tuned.
+    """
+    terms = read_table(spark, folder, "search_terms")
+    rows = harvest_links(terms, parsed_pages(spark, folder))
+    return rows.groupBy("keyword", "min_price").agg(
+        F.count_distinct("url").alias("pages"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("num").alias("listings"),
+    ).select("keyword", "min_price", (F.col("min_price") + (DEFAULT_SITE.band_width - 1)).alias("max_price"), "pages", "sightings", "listings")

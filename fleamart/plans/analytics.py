@@ -160,3 +160,20 @@ SELECT title, context, c.model, price, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 *
 FROM c JOIN b ON c.model = b.model
 WHERE price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1)
 """
+
+
+def price_model_accuracy(spark: SparkSession, folder: str, family: str = catalogue.DEFAULT_FAMILY) -> DataFrame:
+    """Held-out error of the fair-price model per phone model, next to a per-model
+    median baseline learned on the same training rows."""
+    from pyspark.sql import functions as F
+
+    from fleamart.operators import pricing
+
+    scored = pricing.predict_prices(_listings(spark, folder, family))
+    medians = scored.where(~F.col("held_out")).groupBy("model").agg(F.percentile("price", 0.5).alias("_median"))
+    test = scored.where(F.col("held_out")).join(F.broadcast(medians), "model", "left")
+    return test.groupBy("model").agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.avg(F.abs(F.col("predicted_price") - F.col("price"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("_median") - F.col("price"))).alias("median_baseline_abs_error"),
+    )
