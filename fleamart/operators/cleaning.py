@@ -114,11 +114,18 @@ def clean_listings(listings: DataFrame, price_range: PriceRange = DEFAULT_PRICE_
 
 
 def text_copies(raw: DataFrame) -> DataFrame:
-    """Per exact (title, context): copies (rows), listings (distinct market, id), markets."""
-    return raw.groupBy("title", "context").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("market", "id").alias("listings"),
-        F.count_distinct("market").alias("markets"),
+    """Per exact (title, context): copies (rows), listings (distinct market, id), markets.
+
+    Rows are first counted per (title, context, market, id), so each long text is
+    shuffled once, spread by listing even when one text fills a large share of rows;
+    the second aggregation then works on one row per listing. The set of markets per
+    text is bounded by the handful of export sources, so it is collected directly.
+    """
+    per_listing = raw.groupBy("title", "context", "market", "id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_listing.groupBy("title", "context").agg(
+        F.sum("_n").cast("long").alias("copies"),
+        F.count(F.lit(1)).alias("listings"),
+        F.size(F.collect_set("market")).cast("long").alias("markets"),
     )
 
 

@@ -14,27 +14,35 @@ from fleamart.sources.tables import read_table
 POST_COLUMNS = ("id", *ops.POST_FIELDS)
 
 
-def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.parse_pages(read_table(spark, folder, "stored_pages"))
+SEARCH_MARKER, LISTING_MARKER = "/search/", "/product/"
+
+
+def parsed_pages(spark: SparkSession, folder: str, marker: str | None = None) -> DataFrame:
+    """Parsed stored pages; with ``marker``, only pages whose url contains it are read and
+    parsed (the filter reaches the Parquet scan, before any Python runs)."""
+    pages = read_table(spark, folder, "stored_pages")
+    if marker:
+        pages = pages.where(F.col("url").contains(marker))
+    return ops.parse_pages(pages)
 
 
 def _listing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.listing_columns(ops.listing_fetches(parsed_pages(spark, folder)))
+    return ops.listing_columns(ops.listing_fetches(parsed_pages(spark, folder, LISTING_MARKER)))
 
 
 def extract_result_links(spark: SparkSession, folder: str) -> DataFrame:
     """Result-item links of every stored search-page fetch, with their positions."""
-    return ops.result_links(parsed_pages(spark, folder))
+    return ops.result_links(parsed_pages(spark, folder, SEARCH_MARKER))
 
 
 def parse_listing_num(spark: SparkSession, folder: str) -> DataFrame:
     """Listing numbers of result-item links; links that give no number are dropped."""
-    return ops.listing_numbers(ops.result_links(parsed_pages(spark, folder)))
+    return ops.listing_numbers(ops.result_links(parsed_pages(spark, folder, SEARCH_MARKER)))
 
 
 def extract_article_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of the first article of every listing-page fetch (null without one)."""
-    return ops.listing_fetches(parsed_pages(spark, folder)).select("url", "fetched_at", "article_text")
+    return ops.listing_fetches(parsed_pages(spark, folder, LISTING_MARKER)).select("url", "fetched_at", "article_text")
 
 
 def split_body_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +77,7 @@ def resolve_relative_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_image_url(spark: SparkSession, folder: str) -> DataFrame:
     """Absolute image address of every listing-page fetch."""
-    return ops.listing_fetches(parsed_pages(spark, folder)).select("url", "fetched_at", "img_url")
+    return ops.listing_fetches(parsed_pages(spark, folder, LISTING_MARKER)).select("url", "fetched_at", "img_url")
 
 
 def extract_sold_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +109,7 @@ def harvest_links(terms: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE
 def harvest_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Listing numbers found on the latest stored search page of every frontier URL."""
     terms = read_table(spark, folder, "search_terms")
-    return harvest_links(terms, parsed_pages(spark, folder)).select("num", "site_name", "keyword")
+    return harvest_links(terms, parsed_pages(spark, folder, SEARCH_MARKER)).select("num", "site_name", "keyword")
 
 
 def latest_listing_pages(parsed: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def posts_and_rejects(registry: DataFrame, parsed: DataFrame, site: Site = DEFAU
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:
     """A post per registry row from the latest stored fetch of its listing page."""
     registry = read_table(spark, folder, "url_registry")
-    joined = posts_and_rejects(registry, parsed_pages(spark, folder))
+    joined = posts_and_rejects(registry, parsed_pages(spark, folder, LISTING_MARKER))
     return joined.where(F.col("reject_reason").isNull()).select(*POST_COLUMNS)
 
 
@@ -128,7 +136,7 @@ def resume_post_extraction(spark: SparkSession, folder: str) -> DataFrame:
     registry = read_table(spark, folder, "url_registry")
     done = read_table(spark, folder, "posts").select("id")
     pending = registry.join(done, "id", "left_anti")
-    joined = posts_and_rejects(pending, parsed_pages(spark, folder))
+    joined = posts_and_rejects(pending, parsed_pages(spark, folder, LISTING_MARKER))
     return joined.where(F.col("reject_reason").isNull()).select(*POST_COLUMNS)
 
 
@@ -143,7 +151,7 @@ def latest_parsable_listings(registry: DataFrame, parsed: DataFrame, site: Site
 
 def merge_latest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per registry listing with the state of its latest parsable stored page."""
-    return latest_parsable_listings(read_table(spark, folder, "url_registry"), parsed_pages(spark, folder))
+    return latest_parsable_listings(read_table(spark, folder, "url_registry"), parsed_pages(spark, folder, LISTING_MARKER))
 
 
 def time_to_sell(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +185,7 @@ def harvest_band_yield(spark: SparkSession, folder: str) -> DataFrame:
     so the band width and page depth of the crawl can be tuned.
     """
     terms = read_table(spark, folder, "search_terms")
-    rows = harvest_links(terms, parsed_pages(spark, folder))
+    rows = harvest_links(terms, parsed_pages(spark, folder, SEARCH_MARKER))
     return rows.groupBy("keyword", "min_price").agg(
         F.count_distinct("url").alias("pages"),
         F.count(F.lit(1)).alias("sightings"),
