@@ -28,12 +28,15 @@ _EPS = 1e-9
 
 
 def gram_sets(texts: DataFrame, col: str = "text", n: int = 3) -> DataFrame:
-    """(tid, grams, size): the distinct character n-grams of each text."""
-    length = F.char_length(F.col(col))
-    grams = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), length - (n - 1)), lambda i: F.substring(F.col(col), i, n))
+    """(tid, grams, size): the distinct character n-grams of each text.
+
+    A zero-width lookahead captures the n code points starting at every position,
+    so all overlapping n-grams come from one regular-expression scan on the JVM.
+    """
+    every_gram = F.regexp_extract_all(F.col(col), F.lit("(?s)(?=(.{" + str(n) + "}))"), F.lit(1))
+    return texts.select("tid", F.array_sort(F.array_distinct(every_gram)).alias("grams")).withColumn(
+        "size", F.size("grams")
     )
-    return texts.select("tid", F.array_sort(grams).alias("grams")).withColumn("size", F.size("grams"))
 
 
 def similar_pairs(texts: DataFrame, threshold: float, col: str = "text", block_rows: int = 2048) -> DataFrame:

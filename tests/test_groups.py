@@ -67,3 +67,12 @@ def test_near_copies_match_all_pairs(spark, sf0001, block_rows):
     got = {(r.text_a, r.text_b): round(r.similarity, 9) for r in similarity.near_duplicate_texts(df, 0.8, block_rows=block_rows).collect()}
     assert got == want
     assert len(want) >= 2
+
+
+def test_gram_sets_count_code_points(spark):
+    texts = ["급매🔥🔥 아이폰\r\n14 프로", "ab\ncd", "abc", "x y z🔥"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "tid long, text string")
+    got = {r.tid: (sorted(r.grams), r.size) for r in similarity.gram_sets(df).collect()}
+    for i, t in enumerate(texts):
+        want = sorted(_grams(t))
+        assert got[i] == (want, len(want))
