@@ -28,12 +28,23 @@ _EPS = 1e-9
 
 
 def gram_sets(texts: DataFrame, col: str = "text", n: int = 3) -> DataFrame:
-    """(tid, grams, size): the distinct character n-grams of each text.
+    """(tid, grams, size): the distinct character n-grams (of code points) of each text.
 
-    A zero-width lookahead captures the n code points starting at every position,
-    so all overlapping n-grams come from one regular-expression scan on the JVM.
+    A zero-width lookahead captures the n characters starting at every position, so
+    all overlapping n-grams come from one regular-expression scan on the JVM. The
+    scan steps through UTF-16 units, so texts holding characters beyond the Basic
+    Multilingual Plane (such as emoji) take the slower code-point substring path.
     """
-    every_gram = F.regexp_extract_all(F.col(col), F.lit("(?s)(?=(.{" + str(n) + "}))"), F.lit(1))
+    text = F.col(col)
+    by_scan = F.regexp_extract_all(text, F.lit("(?s)(?=(.{" + str(n) + "}))"), F.lit(1))
+    by_code_point = F.transform(
+        F.sequence(F.lit(1), F.char_length(text) - (n - 1)), lambda i: F.substring(text, i, n)
+    )
+    every_gram = (
+        F.when(F.char_length(text) < n, F.array().cast("array<string>"))
+        .when(text.rlike("[\\x{10000}-\\x{10FFFF}]"), by_code_point)
+        .otherwise(by_scan)
+    )
     return texts.select("tid", F.array_sort(F.array_distinct(every_gram)).alias("grams")).withColumn(
         "size", F.size("grams")
     )
