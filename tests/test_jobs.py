@@ -94,3 +94,20 @@ def test_band_yield_adds_up_to_the_harvest(spark, sf001):
     got = {r.keyword: r.n for r in bands.groupBy("keyword").agg(F.sum("sightings").alias("n")).collect()}
     assert got == per_keyword
     assert bands.where(F.col("max_price") != F.col("min_price") + 499999).count() == 0
+
+
+def test_harvest_into_a_database_table(spark, sf001):
+    from fleamart.plans.io_round_trips import DERBY_DRIVER, embedded_database
+    from fleamart.sources import jdbc
+
+    target = jdbc.JdbcTable(embedded_database("registry_test"), "URLS", {"driver": DERBY_DRIVER})
+    assert jobs.read_target(spark, target) is None
+    terms = read_table(spark, sf001, "search_terms")
+    pages = read_table(spark, sf001, "stored_pages")
+    counts = jobs.run_harvest_urls(spark, terms, pages, target)
+    first = jobs.read_target(spark, target)
+    assert first.count() == sum(c for _, _, c in counts)
+    jobs.run_harvest_urls(spark, terms, pages, target)
+    again = jobs.read_target(spark, target)
+    assert again.count() == 2 * first.count()
+    assert again.select("id").distinct().count() == again.count()
