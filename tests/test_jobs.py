@@ -105,9 +105,9 @@ def test_harvest_into_a_database_table(spark, sf001):
     terms = read_table(spark, sf001, "search_terms")
     pages = read_table(spark, sf001, "stored_pages")
     counts = jobs.run_harvest_urls(spark, terms, pages, target)
-    first = jobs.read_target(spark, target)
-    assert first.count() == sum(c for _, _, c in counts)
+    first = jobs.read_target(spark, target).count()
+    assert first == sum(c for _, _, c in counts)
     jobs.run_harvest_urls(spark, terms, pages, target)
     again = jobs.read_target(spark, target)
-    assert again.count() == 2 * first.count()
+    assert again.count() == 2 * first
     assert again.select("id").distinct().count() == again.count()
