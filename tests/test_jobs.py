@@ -68,8 +68,11 @@ def test_extract_then_resume_adds_nothing(spark, sf001, tmp_path):
     resumed = jobs.run_resume_post_extraction(spark, registry, pages, posts, rejects)
     assert first.posts + resumed.posts == acquisition.extract_posts(spark, sf001).count()
     assert rows_of(spark.read.parquet(posts)) == rows_of(acquisition.extract_posts(spark, sf001))
+    rejects_before = spark.read.parquet(rejects).count()
+    assert rejects_before > 0
     again = jobs.run_resume_post_extraction(spark, registry, pages, posts, rejects)
-    assert again.posts == 0
+    assert (again.posts, again.rejects) == (0, 0)
+    assert spark.read.parquet(rejects).count() == rejects_before
 
 
 def test_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
