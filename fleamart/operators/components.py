@@ -10,10 +10,15 @@ Hub values are replaced by integer ids once, so the rounds shuffle only small ke
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_log = logging.getLogger(__name__)
+
+
 def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the least node key of its component.
 
@@ -21,19 +26,27 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     without edges form components of their own. Returns (node, label).
     """
     hub_ids = edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()).checkpoint()
-    links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct()
+    # Two copies of the links, partitioned by node and by hub, and labels partitioned by
+    # node: checkpoints keep their partitioning, so the joins of every round on these
+    # keys need no exchange, and each round shuffles only the two small aggregations.
+    by_node = links.repartition("node").checkpoint()
+    by_hub = links.repartition("hub_id").checkpoint()
+    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).repartition("node").checkpoint()
+    rounds = 0
     while True:
-        hub_label = links.join(labels, "node").groupBy("hub_id").agg(F.min("label").alias("hub_label"))
-        reached = links.join(hub_label, "hub_id").groupBy("node").agg(F.min("hub_label").alias("reached"))
-        updated = (
-            labels.join(reached, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"), "label")
-            .toDF("node", "new_label", "old_label")
+        rounds += 1
+        hub_label = by_node.join(labels, "node").groupBy("hub_id").agg(F.min("label").alias("hub_label"))
+        reached = by_hub.join(hub_label, "hub_id").groupBy("node").agg(F.min("hub_label").alias("reached"))
+        updated = labels.join(reached, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new_label"),
+            F.col("label").alias("old_label"),
         )
         updated = updated.checkpoint()
         changed = updated.where(F.col("new_label") < F.col("old_label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
+        _log.info("component labels round %d: %s", rounds, "changed" if changed else "stable")
         if changed == 0:
             return labels
 
