@@ -15,6 +15,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleamart.session import checkpoint_root
+
 
 _log = logging.getLogger(__name__)
 
@@ -25,6 +27,7 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ``edges`` has columns (node STRING, hub) and ``nodes`` has (node STRING). Nodes
     without edges form components of their own. Returns (node, label).
     """
+    checkpoint_root(edges.sparkSession)
     hub_ids = edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()).checkpoint()
     links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct()
     # Two copies of the links, partitioned by node and by hub, and labels partitioned by

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleamart.session import checkpoint_root
+
 
 # Guards size bounds against floating-point error, so a bound is never tighter than exact.
 _EPS = 1e-9
@@ -101,6 +103,7 @@ def near_duplicate_texts(
 ) -> DataFrame:
     """Distinct texts (column ``text``) of at least ``min_chars`` characters paired with
     their near copies: (text_a < text_b by code point, similarity)."""
+    checkpoint_root(texts.sparkSession)
     distinct = (
         texts.select("text")
         .where(F.col("text").isNotNull() & (F.char_length("text") >= min_chars))

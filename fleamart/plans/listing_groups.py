@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleamart.operators import components, similarity
-from fleamart.session import checkpoint_root
 from fleamart.sources.tables import read_table
 
 
@@ -15,7 +14,6 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Each (market, id) gets the least ``market/id`` of its group and the group's size.
     """
-    checkpoint_root(spark)
     raw = read_table(spark, folder, "raw_listings").dropDuplicates(["market", "id"])
     node = F.concat(F.col("market"), F.lit("/"), F.col("id"))
     by_body = raw.where(F.col("context").isNotNull() & (F.col("context") != "")).select(
@@ -33,7 +31,6 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_listings(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct listing bodies (20+ characters) whose 3-gram Jaccard similarity
     is at least ``threshold``, with that exact similarity."""
-    checkpoint_root(spark)
     bodies = read_table(spark, folder, "raw_listings").select(F.col("context").alias("text"))
     pairs = similarity.near_duplicate_texts(bodies, threshold)
     return pairs.select(F.col("text_a").alias("context_a"), F.col("text_b").alias("context_b"), "similarity")
