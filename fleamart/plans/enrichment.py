@@ -153,3 +153,35 @@ LIMIT 20
 """
 
 CLEAN_AND_ENRICH_LISTINGS_SQL = S.enriched_sql(S.clean_listings_sql())
+
+
+def enrich_listings_all_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched posts for every known product family at once.
+
+    Feature tags, battery and location are computed once per post; each post then
+    gives one row per family whose rules recognise its title (a title may match
+    several), so one pass serves every family instead of one job per family.
+    """
+    posts = _posts(spark, folder)
+    title, context = F.col("title"), F.col("context")
+    labels = F.array(
+        *[F.struct(F.lit(name).alias("family"), catalogue.classify_model(title, name).alias("model")) for name in catalogue.FAMILIES]
+    )
+    rows = posts.select(
+        F.inline(labels),
+        text.feature_list_text(title, context).alias("feature_list"),
+        text.extract_battery(context).alias("battery"),
+        "upload_date",
+        "price",
+        "status",
+        text.fill_location(F.col("location")).alias("location"),
+        "img_url",
+    )
+    return rows.where(F.col("model") != catalogue.UNCLASSIFIED)
+
+
+ENRICH_LISTINGS_ALL_FAMILIES_SQL = f"""
+SELECT 'iPhone14' AS family, * FROM ({S.enriched_sql("SELECT * FROM posts", "iPhone14")})
+UNION ALL
+SELECT 'iPhone13' AS family, * FROM ({S.enriched_sql("SELECT * FROM posts", "iPhone13")})
+"""
