@@ -6,6 +6,8 @@ hubs, and labels flow node -> hub -> node: every round, each hub takes the least
 label of its listings and each listing the least label of its hubs. The loop ends
 when no label changes; each round's labels are checkpointed to cut the lineage.
 Hub values are replaced by integer ids once, so the rounds shuffle only small keys.
+After each round every node also takes the label of its label (pointer jumping),
+so a long chain of reposts converges in logarithmically many rounds.
 """
 
 from __future__ import annotations
@@ -41,11 +43,23 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         rounds += 1
         hub_label = by_node.join(labels, "node").groupBy("hub_id").agg(F.min("label").alias("hub_label"))
         reached = by_hub.join(hub_label, "hub_id").groupBy("node").agg(F.min("hub_label").alias("reached"))
-        updated = labels.join(reached, "node", "left").select(
+        propagated = labels.join(reached, "node", "left").select(
             "node",
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("new_label"),
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("step_label"),
             F.col("label").alias("old_label"),
         )
+        # Pointer jumping: a label is itself a node of the same component, so taking the
+        # label's own label is safe and halves the remaining distance along a chain.
+        via = propagated.select(F.col("node").alias("step_label"), F.col("step_label").alias("jump_label"))
+        updated = (
+            propagated.join(via, "step_label", "left")
+            .select(
+                "node",
+                F.least(F.col("step_label"), F.coalesce(F.col("jump_label"), F.col("step_label"))).alias("new_label"),
+                "old_label",
+            )
+            .repartition("node")
+        )
         updated = updated.checkpoint()
         changed = updated.where(F.col("new_label") < F.col("old_label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))

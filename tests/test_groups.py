@@ -76,3 +76,17 @@ def test_gram_sets_count_code_points(spark):
     for i, t in enumerate(texts):
         want = sorted(_grams(t))
         assert got[i] == (want, len(want))
+
+
+def test_components_on_a_long_chain(spark):
+    from fleamart.operators import components
+
+    # Made-up chain for the test: node i shares hub i with node i + 1, plus two lone nodes.
+    n = 150
+    names = [f"n{i:04d}" for i in range(n)]
+    edges = [(names[i], f"h{i}") for i in range(n - 1)] + [(names[i + 1], f"h{i}") for i in range(n - 1)]
+    edges_df = spark.createDataFrame(edges, "node string, hub string")
+    nodes_df = spark.createDataFrame([(x,) for x in names + ["z1", "z2"]], "node string")
+    got = {r.node: r.label for r in components.components(edges_df, nodes_df).collect()}
+    assert all(got[x] == "n0000" for x in names)
+    assert got["z1"] == "z1" and got["z2"] == "z2"
