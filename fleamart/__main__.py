@@ -6,6 +6,11 @@
     python -m fleamart harvest --tables <folder> --registry <parquet dir>
     python -m fleamart extract-posts --tables <folder> --posts <dir> --rejects <dir> [--resume]
     python -m fleamart merge --tables <folder> --current <dir> --out <dir>
+    python -m fleamart stream {posts,harvest,clean,hourly} --source <dir> --state <dir> [--tables <folder>]
+
+A stream run processes everything that arrived in ``--source`` since the last run
+recorded in ``--state`` (checkpoint and maintained table) and stops, so it can be
+scheduled repeatedly; ``--tables`` holds the static tables (registry, search terms).
 
 JDBC credentials are read from the environment variables named by
 ``--jdbc-user-env`` and ``--jdbc-password-env``, never from the command line.
@@ -70,6 +75,12 @@ def main(argv: list[str] | None = None) -> int:
     merge.add_argument("--current")
     merge.add_argument("--out", required=True)
 
+    stream = sub.add_parser("stream", help="run a streaming job until it has caught up with its source")
+    stream.add_argument("job", choices=["posts", "harvest", "clean", "hourly"])
+    stream.add_argument("--source", required=True, help="folder the page or export files arrive in")
+    stream.add_argument("--state", required=True, help="folder for the checkpoint and the maintained table")
+    stream.add_argument("--tables", help="folder with url_registry / search_terms")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fleamart-{args.command}").getOrCreate()
 
@@ -108,6 +119,25 @@ def main(argv: list[str] | None = None) -> int:
             args.out,
         )
         print(f"listings={merged.count()}")
+    elif args.command == "stream":
+        from fleamart.streaming import jobs as streaming
+
+        paths = streaming.StreamPaths.under(args.state)
+        table = "raw_listings" if args.job == "clean" else "stored_pages"
+        source = streaming.read_stream(spark, args.source, table)
+        if args.job == "posts":
+            streaming.run_extract_posts(source, paths)
+            posts, rejects = streaming.extracted_posts(spark, paths, read_table(spark, args.tables, "url_registry"))
+            print(f"posts={posts.count()} rejects={rejects.count()}")
+        elif args.job == "harvest":
+            streaming.run_harvest_urls(source, read_table(spark, args.tables, "search_terms"), paths)
+            print(f"sightings={streaming.harvested_urls(spark, paths).count()}")
+        elif args.job == "clean":
+            streaming.run_clean_listings(source, paths)
+            print(f"listings={streaming.clean_table(spark, paths).count()}")
+        else:
+            streaming.run_hourly_fetch_counts(source, paths)
+            print(f"hours={streaming.hourly_fetch_counts(spark, paths).count()}")
     return 0
 
 
