@@ -3,7 +3,6 @@
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleamart.operators import similarity
 from fleamart.plans import listing_groups
