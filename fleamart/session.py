@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -19,6 +20,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured
+    if not sc.master.startswith("local"):
+        logging.getLogger(__name__).warning(
+            "spark.checkpoint.dir is not set; using a folder on the driver's disk, which executors "
+            "on other machines cannot share. Set spark.checkpoint.dir to shared storage."
+        )
     local = tempfile.mkdtemp(prefix="fleamart-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
