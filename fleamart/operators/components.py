@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.session import checkpoint_root
+from fleamart.session import checkpoint_root, checkpointed
 
 
 _log = logging.getLogger(__name__)
@@ -30,14 +31,15 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     without edges form components of their own. Returns (node, label).
     """
     checkpoint_root(edges.sparkSession)
-    hub_ids = edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()).checkpoint()
-    links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct()
+    hub_ids = checkpointed(edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()))
+    links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # Two copies of the links, partitioned by node and by hub, and labels partitioned by
     # node: checkpoints keep their partitioning, so the joins of every round on these
     # keys need no exchange, and each round shuffles only the two small aggregations.
-    by_node = links.repartition("node").checkpoint()
-    by_hub = links.repartition("hub_id").checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).repartition("node").checkpoint()
+    by_node = checkpointed(links.repartition("node"))
+    by_hub = checkpointed(links.repartition("hub_id"))
+    links.unpersist()
+    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")).repartition("node"))
     rounds = 0
     while True:
         rounds += 1
@@ -60,7 +62,7 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             )
             .repartition("node")
         )
-        updated = updated.checkpoint()
+        updated = checkpointed(updated)
         changed = updated.where(F.col("new_label") < F.col("old_label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
         _log.info("component labels round %d: %s", rounds, "changed" if changed else "stable")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleamart.session import checkpoint_root
+from fleamart.session import checkpoint_root, checkpointed
 
 
 # Guards size bounds against floating-point error, so a bound is never tighter than exact.
@@ -58,7 +58,7 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text", block_r
     ``texts`` has a unique ``tid`` and a text column of at least three characters.
     """
     checkpoint_root(texts.sparkSession)
-    sets = gram_sets(texts, col).checkpoint()
+    sets = checkpointed(gram_sets(texts, col))
     exploded = sets.select("tid", "size", F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     ranked = exploded.join(freq, "gram").withColumn(
@@ -110,8 +110,8 @@ def near_duplicate_texts(
         .where(F.col("text").isNotNull() & (F.char_length("text") >= min_chars))
         .distinct()
         .withColumn("tid", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    distinct = checkpointed(distinct)
     pairs = similar_pairs(distinct, threshold, block_rows=block_rows)
     ta = distinct.select(F.col("tid").alias("tid_a"), F.col("text").alias("ta"))
     tb = distinct.select(F.col("tid").alias("tid_b"), F.col("text").alias("tb"))
