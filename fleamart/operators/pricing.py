@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.functions import patterns as P
+from fleamart.session import checkpointed
 
 NUMERIC_FEATURES = (
     "sealed",
@@ -62,8 +63,12 @@ def fit_price_model(train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 
 def predict_prices(listings: DataFrame) -> DataFrame:
-    """Every listing with ``predicted_price`` (won) and whether it was held out of training."""
-    rows = feature_columns(listings).withColumn("held_out", held_out(listings))
+    """Every listing with ``predicted_price`` (won) and whether it was held out of training.
+
+    The feature rows are checkpointed once: fitting the indexers and the regression and
+    scoring all read them, and would otherwise recompute the whole input each time.
+    """
+    rows = checkpointed(feature_columns(listings).withColumn("held_out", held_out(listings)))
     model = fit_price_model(rows.where(~F.col("held_out")))
     scored = model.transform(rows)
     return scored.withColumn("predicted_price", F.exp("log_pred"))
