@@ -5,7 +5,8 @@ emitting every pair of listings that share a hub, each listing is joined to its
 hubs, and labels flow node -> hub -> node: every round, each hub takes the least
 label of its listings and each listing the least label of its hubs. The loop ends
 when no label changes; each round's labels are checkpointed to cut the lineage.
-Hub values are replaced by integer ids once, so the rounds shuffle only small keys.
+Hub values are replaced by 64-bit ids once (hashes checked to be collision-free,
+else exact numbering), so the rounds shuffle only small keys.
 After each round every node also takes the label of its label (pointer jumping),
 so a long chain of reposts converges in logarithmically many rounds.
 """
@@ -24,15 +25,31 @@ from fleamart.session import checkpoint_root, checkpointed
 _log = logging.getLogger(__name__)
 
 
-def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def hub_links(edges: DataFrame, hub_hash=F.xxhash64) -> DataFrame:
+    """Distinct (node, hub_id) pairs, with a 64-bit id standing for each hub value.
+
+    Hub values are hashed, and one aggregation checks that every hash stands for a
+    single value (its least and greatest value per hash are equal). Only if two
+    values share a hash are ids assigned exactly instead, by numbering the distinct
+    values and joining them back; either way no two hubs share an id.
+    """
+    keyed = edges.withColumn("hub_id", hub_hash(F.col("hub")))
+    spans = keyed.groupBy("hub_id").agg(F.min("hub").alias("_lo"), F.max("hub").alias("_hi"))
+    if spans.where(F.col("_lo") != F.col("_hi")).limit(1).count() == 0:
+        return keyed.select("node", "hub_id").distinct()
+    _log.warning("hub hashes collide; numbering hub values exactly")
+    hub_ids = checkpointed(edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()))
+    return edges.join(hub_ids, "hub").select("node", "hub_id").distinct()
+
+
+def components(edges: DataFrame, nodes: DataFrame, hub_hash=F.xxhash64) -> DataFrame:
     """Label every node with the least node key of its component.
 
     ``edges`` has columns (node STRING, hub) and ``nodes`` has (node STRING). Nodes
     without edges form components of their own. Returns (node, label).
     """
     checkpoint_root(edges.sparkSession)
-    hub_ids = checkpointed(edges.select("hub").distinct().withColumn("hub_id", F.monotonically_increasing_id()))
-    links = edges.join(hub_ids, "hub").select("node", "hub_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    links = hub_links(edges, hub_hash).persist(StorageLevel.MEMORY_AND_DISK)
     # Two copies of the links, partitioned by node and by hub, and labels partitioned by
     # node: checkpoints keep their partitioning, so the joins of every round on these
     # keys need no exchange, and each round shuffles only the two small aggregations.

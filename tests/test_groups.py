@@ -89,3 +89,20 @@ def test_components_on_a_long_chain(spark):
     got = {r.node: r.label for r in components.components(edges_df, nodes_df).collect()}
     assert all(got[x] == "n0000" for x in names)
     assert got["z1"] == "z1" and got["z2"] == "z2"
+
+
+def test_components_stay_exact_when_hub_hashes_collide(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from fleamart.operators import components
+
+    raw = read_table(spark, sf0001, "raw_listings").dropDuplicates(["market", "id"])
+    node = F.concat(F.col("market"), F.lit("/"), F.col("id"))
+    edges = raw.where(F.col("context").isNotNull() & (F.col("context") != "")).select(node.alias("node"), F.col("context").alias("hub"))
+    nodes = raw.select(node.alias("node"))
+    exact = {r.node: r.label for r in components.components(edges, nodes).collect()}
+    # A hash with only a few values forces collisions, and so the exact numbering path.
+    few = lambda c: F.pmod(F.xxhash64(c), F.lit(3))
+    forced = {r.node: r.label for r in components.components(edges, nodes, hub_hash=few).collect()}
+    assert forced == exact
+    assert len(set(exact.values())) < len(exact)
