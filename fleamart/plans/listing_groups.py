@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleamart.operators import components, similarity
+from fleamart.session import checkpointed
 from fleamart.sources.tables import read_table
 
 
@@ -14,7 +15,11 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Each (market, id) gets the least ``market/id`` of its group and the group's size.
     """
-    raw = read_table(spark, folder, "raw_listings").dropDuplicates(["market", "id"])
+    # The de-duplicated listings feed the nodes and both kinds of hubs; they are
+    # written once so their shuffle is not repeated for each use.
+    raw = checkpointed(
+        read_table(spark, folder, "raw_listings").select("market", "id", "title", "context", "price").dropDuplicates(["market", "id"])
+    )
     node = F.concat(F.col("market"), F.lit("/"), F.col("id"))
     by_body = raw.where(F.col("context").isNotNull() & (F.col("context") != "")).select(
         node.alias("node"), F.struct(F.lit("body").alias("kind"), F.col("context").alias("a"), F.lit(None).cast("string").alias("b")).alias("hub")
