@@ -68,3 +68,63 @@ def test_date_token_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.v for r in df.select(dates.extract_date_token(F.col("s")).alias("v")).collect()]
     assert got == [token(v) for v in values]
+
+
+# Python's backtracking engine, with Unicode \s and \d and '.' stopping only at a
+# line feed, restates the rules for generated text.
+PY_UNIT = re.compile(r".*배터리.{0,7}(\d{2,3}).{0,3}\s*(?:퍼센트|프로|%|퍼)")
+PY_BARE = re.compile(r".*배터리.{0,7}(\d{2,3})")
+PY_STORAGE = re.compile(r"(?<!\d)(64|128|256|512|1)(?!\d)")
+PY_PREFIX = r"(?i)(?:iphone|아이폰)\s?"
+PY_MODELS = [
+    ("iPhone14", PY_PREFIX + r"14(?!\s?(?:pro|plus|프로|플러스))"),
+    ("iPhone14Plus", PY_PREFIX + r"14\s?(?:plus|플러스)"),
+    ("iPhone14Pro", PY_PREFIX + r"14\s?(?:pro|프로)(?!\s?(?:max|맥스))"),
+    ("iPhone14ProMax", PY_PREFIX + r"14\s?(?:pro|프로)\s?(?:max|맥스)"),
+]
+
+
+def battery(ctx):
+    if ctx is None:
+        return -1
+    if "미개봉" in ctx:
+        return 100
+    m = PY_UNIT.search(ctx) or PY_BARE.search(ctx)
+    if not m:
+        return -1
+    digits = m.group(1)
+    return 100 if digits == "00" else int(digits)
+
+
+def storage(title, ctx):
+    for text in (title or "", ctx or ""):
+        m = PY_STORAGE.search(text)
+        if m:
+            return "1024GB" if m.group(1) == "1" else m.group(1) + "GB"
+    return None
+
+
+def model(title):
+    if title is None:
+        return "None"
+    return next((label for label, p in PY_MODELS if re.search(p, title)), "None")
+
+
+body_words = ["배터리", "미개봉", "효율", " ", "  ", "\n", "\r", " ", "%", "프로", "퍼센트", "퍼", "x", "1", "00", "05", "87", "100", "250", "８５", "64", "128", "1024"]
+title_words = ["아이폰", "iPhone", "IPHONE", "14", "13", " ", " ", "  ", "프로", "pro", "Pro", "max", "맥스", "plus", "플러스", "x", "128", "1"]
+bodies = st.lists(st.sampled_from(body_words), max_size=16).map("".join)
+titles = st.lists(st.sampled_from(title_words), max_size=8).map("".join)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), titles), st.one_of(st.none(), bodies)), min_size=30, max_size=80))
+def test_regex_rules_match_python(spark, rows):
+    from fleamart.functions import catalogue, text
+
+    df = spark.createDataFrame(rows, "title string, context string")
+    got = df.select(
+        text.extract_battery(F.col("context")).alias("b"),
+        text.extract_storage(F.col("title"), F.col("context")).alias("s"),
+        catalogue.classify_model(F.col("title"), "iPhone14").alias("m"),
+    ).collect()
+    assert [(r.b, r.s, r.m) for r in got] == [(battery(c), storage(t, c), model(t)) for t, c in rows]
