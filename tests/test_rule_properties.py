@@ -128,3 +128,31 @@ def test_regex_rules_match_python(spark, rows):
         catalogue.classify_model(F.col("title"), "iPhone14").alias("m"),
     ).collect()
     assert [(r.b, r.s, r.m) for r in got] == [(battery(c), storage(t, c), model(t)) for t, c in rows]
+
+
+DEFECT_WORDS = ["기스", "깨짐", "잔상", "흠집", "파손", "찍힘"]
+PY_CARE = re.compile(r"(?:케어|캐어|애케|애캐).{0,15}(?:포함|까지|있|적용)")
+
+
+def condition_tags(ctx):
+    if ctx is None:
+        return []
+    if "미개봉" in ctx:
+        return ["미개봉"]
+    tags = [w for w in DEFECT_WORDS if re.search(w + r".{0,10}(?:있|존재|정도)", ctx)]
+    return tags + (["부품용"] if "부품용" in ctx else [])
+
+
+tag_words = DEFECT_WORDS + ["있", "존재", "정도", "미개봉", "부품용", "케어", "애케", "포함", "까지", "적용", "x", "xxxxx", " ", "\n", "\r"]
+tag_bodies = st.lists(st.sampled_from(tag_words), max_size=12).map("".join)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), tag_bodies), min_size=30, max_size=80))
+def test_condition_and_care_rules_match_python(spark, values):
+    from fleamart.functions import text
+
+    df = spark.createDataFrame([(v,) for v in values], "context string")
+    got = df.select(text.tag_condition(F.col("context")).alias("t"), text.has_care_plan(F.col("context")).alias("c")).collect()
+    want = [(condition_tags(v), v is not None and PY_CARE.search(v) is not None) for v in values]
+    assert [(list(r.t), r.c) for r in got] == want
