@@ -10,6 +10,8 @@ Layout:
   sources/    readers and writers (Parquet tables, market CSV files, JDBC)
   plans/      composed jobs over a folder of tables, one function per job
   streaming/  incremental versions of the jobs on Structured Streaming
+
+``python -m fleamart --help`` lists the command-line jobs.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
