@@ -111,3 +111,43 @@ def test_price_drops_across_buckets(spark):
     out = ops.previous_in_order(df, "num", "fetched_at", "price", F.to_date("fetched_at"))
     got = sorted((r.fetched_at, r.previous_price) for r in out.collect())
     assert [p for _, p in got] == [None, 100, 90, 95, 80, 80]
+
+
+def test_sell_times_and_price_drops_match_per_fetch_rows(spark, sf001):
+    import re as _re
+
+    def num_of(url):
+        m = _re.fullmatch(r"https://market\.example\.com/product/([0-9]+)", url)
+        return int(m.group(1)) if m else None
+
+    fetches = {}
+    for r in acq.extract_sold_status(spark, sf001).collect():
+        n = num_of(r.url)
+        if n is not None:
+            fetches.setdefault(n, []).append((r.fetched_at, r.status))
+    want_sell = {}
+    for n, rows in fetches.items():
+        seen = min(t for t, _ in rows)
+        sold = min((t for t, s in rows if s == 1), default=None)
+        hours = None if sold is None else (sold - seen).total_seconds() / 3600
+        want_sell[n] = (len({t for t, _ in rows}), seen, sold, hours)
+    got_sell = {r.num: (r.fetches, r.first_seen, r.first_sold, r.hours_to_sold) for r in acq.time_to_sell(spark, sf001).collect()}
+    assert got_sell.keys() == want_sell.keys()
+    for n, (f, seen, sold, hours) in want_sell.items():
+        g = got_sell[n]
+        assert g[:3] == (f, seen, sold)
+        assert (g[3] is None and hours is None) or abs(g[3] - hours) < 1e-9
+
+    priced = {}
+    for r in acq.parse_price_label(spark, sf001).collect():
+        n = num_of(r.url)
+        if n is not None and r.price is not None:
+            priced.setdefault(n, []).append((r.fetched_at, r.price))
+    want_drops = set()
+    for n, rows in priced.items():
+        rows.sort()
+        for (_, before), (t, now) in zip(rows, rows[1:]):
+            if now < before:
+                want_drops.add((n, t, before, now))
+    got_drops = {(r.num, r.fetched_at, r.previous_price, r.price) for r in acq.price_drops(spark, sf001).collect()}
+    assert got_drops == want_drops and want_drops
