@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleamart.llm import jaccard_join, language_id, license_scan, mixing, repeats, topk, url_filter
+from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, repeats, topk, url_filter
 from fleamart.llm.tables import read, small_side, text_key, written
 
 # The longest fitting rule decides: a host with its subdomains, below a path.
@@ -88,3 +88,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere too."""
     cleaned = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
-import xxhash
 
-_WORD = re.compile(r"\w+")
-_KNOWN_WORDS = 500_000
+from fleamart.llm.hashed_words import WordHasher
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -19,22 +16,10 @@ class Shingler:
     """
 
     def __init__(self, size: int = 5):
-        self.size, self.known = size, {}
-
-    def words(self, text: str | None) -> np.ndarray:
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        known, found = self.known, _WORD.findall((text or "").lower())
-        hashes = []
-        for word in found:
-            value = known.get(word)
-            if value is None:
-                value = known[word] = xxhash.xxh3_64_intdigest(word)
-            hashes.append(value)
-        return np.array(hashes, np.uint64)
+        self.size, self.hasher = size, WordHasher()
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = self.words(text)
+        words, _ = self.hasher([text])
         if not len(words):
             return words
         size = min(self.size, len(words))
