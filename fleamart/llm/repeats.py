@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.llm.tables import runs, small_side, text_key, written
@@ -108,10 +108,14 @@ def recurring(left: np.ndarray, right: np.ndarray, nearest: np.ndarray, farthest
 
 
 def _occurrences(texts: DataFrame, length: int) -> DataFrame:
-    """Anchors of all texts: gram, hash of the context, id of the place, and the windows."""
+    """Anchors of all texts: key, gram, hash of the context and ``windows``.
+
+    The last holds three numbers, as these rows are the bulk of what is shuffled: the first
+    window, and how far the anchor and the last window are from it.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "gram", "context", "place", "anchor", "first", "last"]
+        names = ["key", "gram", "context", "windows"]
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 keys, rows = [], []
@@ -120,24 +124,35 @@ def _occurrences(texts: DataFrame, length: int) -> DataFrame:
                     for gram, anchor, first, last in anchors(data, length):
                         keys.append(key)
                         context = xxhash.xxh3_64_intdigest(data[first : last + length], gram & 0xFFFFFFFF)
-                        rows.append((gram, context - 2**63, xxhash.xxh3_64_intdigest(key, first) - 2**63, anchor, first, last))
-                columns = np.array(rows, np.int64).reshape(-1, 6).T
+                        rows.append((gram, context - 2**63, first << 32 | (anchor - first) << 16 | (last - first)))
+                columns = np.array(rows, np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *map(pa.array, columns)], names)
 
-    return texts.mapInArrow(find, "key BINARY, gram LONG, context LONG, place LONG, anchor LONG, first LONG, last LONG")
+    return texts.mapInArrow(find, "key BINARY, gram LONG, context LONG, windows LONG")
+
+
+def _first() -> Column:
+    return F.shiftright("windows", 32)
+
+
+def _last() -> Column:
+    return _first() + F.col("windows").bitwiseAND(0xFFFF)
 
 
 def _edges(texts: DataFrame, contexts: DataFrame, length: int, block_rows: int) -> DataFrame:
     """(key, start, end) of the repeats in contexts that share an anchor with a different context."""
-    places = contexts.groupBy("one.key").agg(F.collect_list(F.struct("gram", "whole", "one.anchor", "one.first", "one.last")).alias("places"))
-    with_text = texts.join(small_side(places, 100_000), "key")
+    places = contexts.groupBy("one.key").agg(F.collect_list(F.struct("gram", "whole", "one.windows")).alias("places"))
+    with_text = texts.join(small_side(places, 20_000), "key")  # a text may have thousands of places
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, found in zip(*(batch.column(i) for i in range(3)), strict=True):
                 data, rows = text.as_py().encode("utf-8"), found.as_py()
-                arrays = [pa.array([p[n] for p in rows]) for n in ("gram", "whole", "anchor", "first", "last")]
-                parts = pa.array([data[p["first"] : p["last"] + length] for p in rows], pa.binary())
+                first = [p["windows"] >> 32 for p in rows]
+                anchor = [f + (p["windows"] >> 16 & 0xFFFF) for f, p in zip(first, rows, strict=True)]
+                last = [f + (p["windows"] & 0xFFFF) for f, p in zip(first, rows, strict=True)]
+                arrays = [pa.array([p[n] for p in rows]) for n in ("gram", "whole")] + [pa.array(x, pa.int64()) for x in (anchor, first, last)]
+                parts = pa.array([data[f : e + length] for f, e in zip(first, last, strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(rows), pa.binary()), *arrays, parts], ["key", "gram", "whole", "anchor", "first", "last", "bytes"])
 
     fields = "key BINARY, gram LONG, whole BOOLEAN, anchor LONG, first LONG, last LONG, bytes BINARY"
@@ -190,15 +205,16 @@ def repeated_spans(docs: DataFrame, text: str, length: int, block_rows: int) ->
     texts = single.unionByName(keyed.join(copied, "key", "left_semi").dropDuplicates(["key"]))
 
     found = _occurrences(texts, length)
-    grams = found.groupBy("gram").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("place", "context")))
+    place = F.xxhash64("key", "windows")
+    placed = found.select("gram", "context", place.alias("place"))
+    grams = placed.groupBy("gram").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("place", "context")))
     grams = grams.where("min_place != max_place").select("gram", (F.col("min_context") != F.col("max_context")).alias("mixed"))
     shared = written(found.join(written(grams, "grams"), "gram"), "shared-anchors")
 
-    place = F.struct("key", "anchor", "first", "last")
-    contexts = shared.where("mixed").groupBy("gram", "context").agg((F.min("place") != F.max("place")).alias("whole"), F.min(place).alias("one"))
+    contexts = shared.where("mixed").groupBy("gram", "context").agg((F.min(place) != F.max(place)).alias("whole"), F.min(F.struct("key", "windows")).alias("one"))
     contexts = written(contexts, "contexts")
     known = shared.where("mixed").join(contexts.where("whole").select("gram", "context"), ["gram", "context"], "left_semi")
-    settled = shared.where("NOT mixed").unionByName(known).select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    settled = shared.where("NOT mixed").unionByName(known).select("key", _first().alias("start"), (_last() + length).alias("end"))
     return copied, settled.unionByName(_edges(texts, contexts, length, block_rows))
 
 
