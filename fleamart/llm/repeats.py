@@ -167,7 +167,10 @@ def _edges(texts: DataFrame, contexts: DataFrame, length: int, block_rows: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "whole", "anchor", "first", "last", "bytes"]
         held = [[] for _ in names]
-        for group in runs(batches, ["gram", "i", "j"], names):
+        for i, j, *group in runs(batches, ["gram", "i", "j"], ["i", "j", *names]):
+            if i[0] != j[0]:  # a context is in several pairs of blocks, and must not meet itself
+                yield repeats_in(group)
+                continue
             for column, more in zip(held, group, strict=True):
                 column += more
             if len(held[0]) >= CONTEXTS_AT_ONCE:
