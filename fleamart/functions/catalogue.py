@@ -54,8 +54,10 @@ FAMILIES: dict[str, Family] = {f.name: f for f in (IPHONE14, IPHONE13)}
 DEFAULT_FAMILY = "iPhone14"
 
 
-def family(name: str) -> Family:
-    """Look a family up by name; unknown names raise ``ValueError`` listing the known ones."""
+def family(name: str | Family) -> Family:
+    """A family by name, or the caller's own as it is; unknown names raise ``ValueError`` listing the known ones."""
+    if isinstance(name, Family):
+        return name
     try:
         return FAMILIES[name]
     except KeyError:
@@ -63,7 +65,7 @@ def family(name: str) -> Family:
         raise ValueError(f"unknown product family {name!r}; known families: {known}") from None
 
 
-def classify_model(title: Column, family_name: str = DEFAULT_FAMILY) -> Column:
+def classify_model(title: Column, family_name: str | Family = DEFAULT_FAMILY) -> Column:
     """Label of the first matching rule of the family, else ``'None'`` (also for a null title)."""
     rules = family(family_name).patterns()
     expr = None

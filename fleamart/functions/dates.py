@@ -49,8 +49,8 @@ def extract_date_token(meta_line: Column) -> Column:
 _DAY_COUNT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-# Day counts beyond this many days would leave the timestamp range; they resolve to null.
-_MAX_DAYS = 3_000_000
+# Timestamps are 64-bit microseconds, which reach about 106 million days; more resolve to null.
+_MAX_DAYS = 100_000_000
 
 
 def _iso_timestamp(token: Column) -> Column:

@@ -87,24 +87,26 @@ def parse(html: str) -> Element:
 
 def page_text(node: Element) -> str:
     parts: list[str] = []
-
-    def walk(n: Element):
-        for child in n.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag not in HIDDEN_TAGS:
-                block = child.tag in BLOCK_TAGS
-                if block:
-                    parts.append("\n")
-                walk(child)
-                if block:
-                    parts.append("\n")
-
-    walk(node)
+    stack: list[Element | str] = list(reversed(node.children))
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            parts.append(item)
+        elif item.tag not in HIDDEN_TAGS:
+            border = ["\n"] if item.tag in BLOCK_TAGS else []
+            stack += border + item.children[::-1] + border
     lines = (line.strip() for line in "".join(parts).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def absolute_url(page_url: str, src: str) -> str:
+    """``src`` resolved against the page's address, or as it stands when it cannot be."""
+    try:
+        return urljoin(page_url, src)
+    except ValueError:
+        return src
+
+
 def result_links(root: Element) -> list[tuple[int, str]] | None:
     """(position, href) of each result item with a link; None when the result list is missing.
 
@@ -143,6 +145,6 @@ def listing_fields(root: Element, page_url: str) -> dict:
         "article_text": page_text(article) if article is not None else None,
         "has_h1": h1 is not None,
         "header_text": header,
-        "img_url": urljoin(page_url, src) if src is not None else None,
+        "img_url": absolute_url(page_url, src) if src is not None else None,
         "badge": page_text(badge).strip() if badge is not None else None,
     }

@@ -36,6 +36,13 @@ _LINKS_TYPE = pa.list_(pa.struct([("pos", pa.int32()), ("href", pa.string())]))
 _LISTING_KEYS = ("article_text", "has_h1", "header_text", "img_url", "badge")
 
 
+def _page_fields(url: str, html: str, search_marker: str, listing_marker: str) -> tuple[list | None, dict]:
+    """Result links (search pages) and listing fields (listing pages) of one page."""
+    root = html_fields.parse(html)
+    links = html_fields.result_links(root) if search_marker in url else None
+    return links, html_fields.listing_fields(root, url) if listing_marker in url else dict.fromkeys(_LISTING_KEYS)
+
+
 def _parse_batches(batches, search_marker: str, listing_marker: str):
     for batch in batches:
         urls = batch.column("url").to_pylist()
@@ -43,12 +50,11 @@ def _parse_batches(batches, search_marker: str, listing_marker: str):
         links, fields = [], {k: [] for k in _LISTING_KEYS}
         for url, html in zip(urls, htmls):
             try:
-                root = html_fields.parse(html or "")
+                found, listing = _page_fields(url, html or "", search_marker, listing_marker)
             except Exception:
-                # A page the parser cannot read counts as an empty page and is rejected later.
-                root = html_fields.parse("")
-            links.append(html_fields.result_links(root) if search_marker in url else None)
-            listing = html_fields.listing_fields(root, url) if listing_marker in url else dict.fromkeys(_LISTING_KEYS)
+                # A page that cannot be read counts as an empty page and is rejected later.
+                found, listing = _page_fields(url, "", search_marker, listing_marker)
+            links.append(found)
             for k in _LISTING_KEYS:
                 fields[k].append(listing[k])
         link_values = [None if ls is None else [{"pos": p, "href": h} for p, h in ls] for ls in links]

@@ -110,10 +110,9 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """Most recent copy of each page with its number of distinct fetch times.
 
     ``max_by`` keeps the newest html while aggregating partially on the map side,
-    so a page fetched very often does not gather all its copies in one task.
+    so a page fetched very often does not gather all its copies in one task. Fetch times
+    are counted apart from it, so that the html is shuffled once.
     """
-    return pages.groupBy("url").agg(
-        F.max_by("html", "fetched_at").alias("html"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.count_distinct("fetched_at").alias("fetches"),
-    )
+    latest = pages.groupBy("url").agg(F.max_by("html", "fetched_at").alias("html"), F.max("fetched_at").alias("fetched_at"))
+    fetches = pages.select("url", "fetched_at").distinct().groupBy("url").agg(F.count("fetched_at").alias("fetches"))
+    return latest.join(fetches, "url").select("url", "html", "fetched_at", "fetches")

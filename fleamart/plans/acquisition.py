@@ -9,6 +9,7 @@ from fleamart.functions import casts
 from fleamart.operators import pages as ops
 from fleamart.operators import registry as reg_ops
 from fleamart.operators.registry import DEFAULT_SITE, Site
+from fleamart.session import checkpointed
 from fleamart.sources.tables import read_table
 
 POST_COLUMNS = ("id", *ops.POST_FIELDS)
@@ -171,7 +172,8 @@ def price_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Every price cut between consecutive priced fetches of a listing page."""
     rows = _listing_rows(spark, folder).withColumn("num", ops.listing_num_of_url(F.col("url")))
     priced = rows.where(F.col("num").isNotNull() & F.col("has_h1") & F.col("price").isNotNull())
-    priced = priced.select("num", "fetched_at", "price")
+    # Kept, as the step below reads these rows twice and would parse every page again.
+    priced = checkpointed(priced.select("num", "fetched_at", "price"))
     with_prev = ops.previous_in_order(priced, "num", "fetched_at", "price", F.to_date("fetched_at"))
     drops = with_prev.where(F.col("price") < F.col("previous_price"))
     return drops.select("num", "fetched_at", "previous_price", "price")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import posixpath
 import tempfile
 import uuid
@@ -22,10 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if not sc.master.startswith("local"):
-        logging.getLogger(__name__).warning(
-            "spark.checkpoint.dir is not set; using a folder on the driver's disk, which executors "
-            "on other machines cannot share. Set spark.checkpoint.dir to shared storage."
-        )
+        raise ValueError("set spark.checkpoint.dir to shared storage: executors on other machines cannot read the driver's disk")
     local = tempfile.mkdtemp(prefix="fleamart-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

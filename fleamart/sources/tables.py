@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -25,6 +26,11 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder.rstrip("/"), f"{name}.parquet")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     reader = spark.read
