@@ -20,17 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One alternative per kind of markup; an element without its end tag runs to the end of the page.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b.*?(?:</\1\s*>|\Z)|<(/?[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
-    re.S | re.I,
-)
-_BREAKING = frozenset(
-    "address article aside blockquote br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p "
-    "pre section table td th tr ul".split()
+# An element without its end tag runs to the end of the page.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+_BREAKING = re.compile(
+    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
+    r"|pre|section|table|td|th|tr|ul)(?=[\s/>])[^>]*(?:>|\Z)",
+    re.I,
 )
+_INLINE = re.compile(r"</?[a-zA-Z][^>]*(?:>|\Z)")
+_SPACES = re.compile(r"[^\S\n]+")
+_LINE_ENDS = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.S | re.I)
+_ORIGIN = re.compile(r"https?://[^/?#]+")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 RECORD_FIELDS = (
@@ -41,20 +43,23 @@ RECORD_FIELDS = (
 
 def page_text(page: str) -> str:
     """Readable text of an HTML page: one line per block element, entities resolved."""
-    text = _MARKUP.sub(lambda m: "\n" if (m[2] or "").lstrip("/").lower() in _BREAKING else "" if m[2] else " ", page.replace("\n", " "))
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    text = _HIDDEN.sub(" ", page).replace("\n", " ")
+    text = html.unescape(_INLINE.sub("", _BREAKING.sub("\n", text)))
+    return _LINE_ENDS.sub("\n", _SPACES.sub(" ", text)).strip()
 
 
 def page_links(page: str, base: str) -> list[str]:
     """Distinct absolute link targets in page order; targets that cannot be resolved stay as written."""
-    found = {}
+    found, origin = {}, _ORIGIN.match(base)
     for match in _LINK.finditer(page):
         target = html.unescape(next(g for g in match.groups() if g is not None)).strip()
-        try:
-            target = urljoin(base, target)
-        except ValueError:
-            pass
+        if origin and target[:1] == "/" and target[1:2] != "/" and "/." not in target:
+            target = origin[0] + target  # most links; the general rules take ten times as long
+        else:
+            try:
+                target = urljoin(base, target)
+            except ValueError:
+                pass
         found[" ".join(target.split())] = None
     return [x for x in found if x]
 
