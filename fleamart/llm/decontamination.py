@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.llm.hashed_words import WordHasher, text_groups
+from fleamart.llm.tables import send_fewer_texts
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
@@ -287,6 +288,7 @@ def find_leaks(
     match nothing; repeated items are each listed; a column named ``output`` is replaced.
     Large benchmarks are searched in blocks of ``ITEMS_AT_ONCE`` items.
     """
+    send_fewer_texts(docs.sparkSession)
     named = benchmark.select(
         F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
     ).where("id IS NOT NULL AND text IS NOT NULL")

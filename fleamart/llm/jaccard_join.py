@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.llm.shingles import Shingler
-from fleamart.llm.tables import runs, small_side, text_key, written
+from fleamart.llm.tables import runs, send_fewer_texts, small_side, text_key, written
 
 HASHES = 64
 BAND_ROWS = 3
@@ -241,6 +241,7 @@ def similar_texts(
     without words are left out, as they resemble nothing. ``tolerance`` bounds the chance
     that a pair at the threshold is dropped before it is computed.
     """
+    send_fewer_texts(docs.sparkSession)
     source = docs.select(text_key(text).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
     described = written(source.mapInArrow(lambda b: _describe(b, words), "key BINARY, node BINARY, hashes BINARY"), "min-hashes")
     texts = written(described.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.min("hashes").alias("hashes")), "texts")

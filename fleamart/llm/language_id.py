@@ -22,6 +22,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleamart.llm.tables import send_fewer_texts
+
 UNDETERMINED = "und"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -237,6 +239,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text", output: str
     letter get ``und`` and 0, as does everything if the model knows no language. Texts of
     any length are scored whole; a column named ``output`` is replaced.
     """
+    send_fewer_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scorers: list[Scorer] = []
 

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleamart.llm.tables import send_fewer_texts
+
 # Runs of digits, lower-case ASCII letters and all non-ASCII characters, on UTF-8 bytes.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -151,6 +153,7 @@ def scan(docs: DataFrame, text: str = "text", notices: Sequence[Notice] = PHRASE
     """
     if any(not words_of(n.text) for n in notices):
         raise ValueError("a notice without words matches nothing")
+    send_fewer_texts(docs.sparkSession)
     vocabulary = {w for n in notices for w in words_of(n.text)}
     counts = token_frequencies(docs, text, vocabulary)
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.llm.tables import runs, small_side, text_key, written
+from fleamart.llm.tables import runs, send_fewer_texts, small_side, text_key, written
 
 GRAM = 24
 SLICE = 1 << 20
@@ -230,6 +230,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, outpu
     nothing is left of them unless they are shorter than ``length``. A null text counts as
     empty; a column named ``output`` is replaced. ``length`` must be more than 24.
     """
+    send_fewer_texts(docs.sparkSession)
     copied, spans = repeated_spans(docs, text, length, block_rows)
     lists = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     everything = copied.select("key", F.lit(True).alias("_all")).join(lists, "key", "full")

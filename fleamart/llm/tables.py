@@ -27,6 +27,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_fewer_texts(spark: SparkSession) -> None:
+    """Limit Arrow batches to 1,000 rows, unless the session sets a limit of its own.
+
+    Spark sends 10,000 rows at once, which for whole texts takes hundreds of MB in a Python
+    worker. The setting stays, as the caller runs the plan later.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` on shared storage, marked for broadcast if it has at most ``rows`` rows."""
     kept = written(df, "join-side")
