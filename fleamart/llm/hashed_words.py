@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 300_000
 
 _IS_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _VALUE = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)

@@ -29,8 +29,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPACE = "▁"  # stands for the space before a word in the vocabulary
-_CACHED_WORDS = 200_000
-_CHARACTERS_AT_ONCE = 1_500_000
+_CACHED_WORDS = 100_000
+_CHARACTERS_AT_ONCE = 400_000
 
 
 def letters_of(text: str | None) -> list[str]:

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleamart.llm.tables import written
+from fleamart.llm.tables import small_side, written
 
 LEAF_ROWS = 20_000
 FAN_IN = 1_000
 # Up to this many sources, their table is broadcast (about 100 bytes a row).
 BROADCAST_SOURCES = 100_000
+# Up to this many rows, their numbers and copies are broadcast (under 50 bytes a row).
+BROADCAST_ROWS = 500_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,24 +116,27 @@ def mix(
     agree; repeated rows are rounded one by one. Columns named like the three are replaced.
     """
     docs = docs.drop("source_size", "target", "copies").withColumn(size, F.coalesce(F.col(size), F.lit(0)))
-    totals = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("docs"))
+    tie = F.xxhash64(*(F.col(c).cast("string") for c in docs.columns))
+    # Rows get a number and stay where they are; only numbers and sizes go through the tree.
+    numbered = written(docs.select(F.struct("*").alias("doc"), tie.alias("_tie"), F.monotonically_increasing_id().alias("_row")), "mix-rows")
+    sizes = numbered.select("_row", "_tie", F.col("doc").getField(source).alias("_of"), F.col("doc").getField(size).alias("_size"))
+    totals = sizes.groupBy(F.col("_of").alias("source")).agg(F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("rank") % len(weights) + 1).cast("int"))
     targets = written(source_targets(totals, weight, max_copies), "mix-targets")
     known = targets.withColumnRenamed("source", "_source").withColumnRenamed("docs", "_docs")
     if targets.count() <= BROADCAST_SOURCES:
         known = F.broadcast(known)
-    each = docs.join(known, docs[source].eqNullSafe(known["_source"]), "left")
+    each = sizes.join(known, F.col("_of").eqNullSafe(F.col("_source")), "left").drop("_of")
 
-    wanted = F.when(F.col(size) > 0, F.least(F.lit(float(max_copies)), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    tie = F.xxhash64(*(F.col(c).cast("string") for c in docs.columns))
-    leaf = F.pmod(tie, F.ceil(F.col("_docs") / leaf_rows))
-    each = each.withColumns({"_wanted": wanted, "_tie": tie, "_leaf": leaf}).drop("_docs")
+    wanted = F.when(F.col("_size") > 0, F.least(F.lit(float(max_copies)), F.col("target") / F.col("source_size"))).otherwise(0.0)
+    leaf = F.pmod("_tie", F.ceil(F.col("_docs") / leaf_rows))
+    each = each.withColumns({"_wanted": wanted, "_leaf": leaf}).drop("_docs")
     each = each.withColumn("_fraction", F.col("_wanted") - F.floor("_wanted")).withColumn("_extra", F.lit(None).cast("int"))
     settled, level = [each.where("_fraction = 0").withColumn("_extra", F.lit(0))], 0
     open_rows = each.where("_fraction > 0")
     while True:
         grouped = open_rows.withColumn("_group", F.concat_ws("/", F.lit(str(level)), "_leaf", F.coalesce(F.concat(F.lit("="), "_source"), F.lit("null"))))
-        dealt = grouped.repartition("_group").sortWithinPartitions("_group", size, "_tie")
+        dealt = grouped.repartition("_group").sortWithinPartitions("_group", "_size", "_tie")
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in dealt.schema])
         result = written(dealt.mapInArrow(lambda batches: _settle(batches, seed), schema), "mix-level").drop("_group")
         settled.append(result.where("_extra IS NOT NULL"))
@@ -142,5 +147,6 @@ def mix(
     # One row per source is left; its fraction is the chance of one more copy.
     roll = (F.pmod(F.xxhash64(F.lit(seed), "_tie"), F.lit(1 << 30))) / float(1 << 30)
     settled.append(open_rows.withColumn("_extra", (roll < F.col("_fraction")).cast("int")))
-    everything = reduce(DataFrame.unionByName, settled)
-    return everything.withColumn("copies", (F.floor("_wanted") + F.col("_extra")).cast("int")).drop("_source", "_wanted", "_tie", "_leaf", "_fraction", "_extra")
+    copies = (F.floor("_wanted") + F.col("_extra")).cast("int").alias("copies")
+    rounded = reduce(DataFrame.unionByName, settled).select("_row", "source_size", "target", copies)
+    return numbered.join(small_side(rounded, BROADCAST_ROWS), "_row").select("doc.*", "source_size", "target", "copies")

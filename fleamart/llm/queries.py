@@ -46,7 +46,7 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from every document so that sources reach their target sizes."""
-    sizes = written(read(spark, folder, "documents").select("doc_id", "source", mixing.size_in_words(F.col("text")).alias("size")), "sizes")
+    sizes = read(spark, folder, "documents").select("doc_id", "source", mixing.size_in_words(F.col("text")).alias("size"))
     mixed = mixing.mix(sizes, "size")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
