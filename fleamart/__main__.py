@@ -3,8 +3,11 @@
     spark-submit --py-files fleamart.zip -m fleamart clean <base> <product> <num>
     python -m fleamart enrich --posts <parquet dir> --out <dir> [--family iPhone14]
     python -m fleamart enrich --jdbc-url <url> --query "SELECT * FROM posts" --out <dir>
+    python -m fleamart clean-and-enrich --listings <parquet dir> --out <dir> [--family iPhone14]
     python -m fleamart harvest --tables <folder> --registry <parquet dir>
+    python -m fleamart harvest --tables <folder> --jdbc-url <url> --registry <table> [--database-ids]
     python -m fleamart extract-posts --tables <folder> --posts <dir> --rejects <dir> [--resume]
+    python -m fleamart extract-posts --tables <folder> --jdbc-url <url> --posts <table> --rejects <table>
     python -m fleamart merge --tables <folder> --current <dir> --out <dir>
     python -m fleamart stream {posts,harvest,clean,hourly} --source <dir> --state <dir> [--tables <folder>]
 
@@ -30,6 +33,20 @@ from fleamart.sources import jdbc
 from fleamart.sources.tables import read_table
 
 
+def _add_jdbc_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--jdbc-driver")
+    parser.add_argument("--jdbc-user-env", default="FLEAMART_JDBC_USER")
+    parser.add_argument("--jdbc-password-env", default="FLEAMART_JDBC_PASSWORD")
+
+
+def _target(args, name: str, assigns_ids: bool = False) -> jobs.Target:
+    """The database table called ``name`` if a JDBC URL is given, else the Parquet folder."""
+    if args.jdbc_url:
+        return jdbc.JdbcTable(args.jdbc_url, name, _jdbc_properties(args), assigns_ids=assigns_ids)
+    return name
+
+
 def _jdbc_properties(args) -> dict[str, str]:
     props = {}
     if args.jdbc_driver:
@@ -52,23 +69,29 @@ def main(argv: list[str] | None = None) -> int:
 
     enrich = sub.add_parser("enrich", help="posts -> enriched rows partitioned by model")
     enrich.add_argument("--posts")
-    enrich.add_argument("--jdbc-url")
     enrich.add_argument("--query", default="SELECT * FROM posts")
-    enrich.add_argument("--jdbc-driver")
-    enrich.add_argument("--jdbc-user-env", default="FLEAMART_JDBC_USER")
-    enrich.add_argument("--jdbc-password-env", default="FLEAMART_JDBC_PASSWORD")
+    enrich.add_argument("--split-by", default="id", help="integer column of the query's result to read it in parallel by")
+    _add_jdbc_options(enrich)
     enrich.add_argument("--out", required=True)
     enrich.add_argument("--family", default=catalogue.DEFAULT_FAMILY)
 
+    both = sub.add_parser("clean-and-enrich", help="raw listings -> enriched rows partitioned by model, with row counts")
+    both.add_argument("--listings", required=True)
+    both.add_argument("--out", required=True)
+    both.add_argument("--family", default=catalogue.DEFAULT_FAMILY)
+
     harvest = sub.add_parser("harvest", help="stored search pages -> registry rows appended")
     harvest.add_argument("--tables", required=True)
     harvest.add_argument("--registry", required=True)
+    harvest.add_argument("--database-ids", action="store_true", help="the database assigns the ids of new registry rows")
+    _add_jdbc_options(harvest)
 
     extract = sub.add_parser("extract-posts", help="registry + stored pages -> posts and rejects appended")
     extract.add_argument("--tables", required=True)
     extract.add_argument("--posts", required=True)
     extract.add_argument("--rejects", required=True)
     extract.add_argument("--resume", action="store_true", help="only registry rows without a post")
+    _add_jdbc_options(extract)
 
     merge = sub.add_parser("merge", help="merge the latest parsable page of every listing into a listing table")
     merge.add_argument("--tables", required=True)
@@ -90,13 +113,22 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "enrich":
         if args.jdbc_url:
             source = jdbc.JdbcTable(args.jdbc_url, "", _jdbc_properties(args))
-            posts = jdbc.read_query(spark, source, args.query)
+            posts = jdbc.read_query_partitioned(spark, source, args.query, args.split_by, spark.sparkContext.defaultParallelism)
         else:
             posts = spark.read.parquet(args.posts)
         print(f"enriched_rows={jobs.run_enrich_listings(posts, args.out, args.family)}")
+    elif args.command == "clean-and-enrich":
+        report = jobs.run_clean_and_enrich(spark.read.parquet(args.listings), args.out, args.family)
+        print(
+            f"union_rows={report.union_rows} filtered_rows={report.filtered_rows} "
+            f"deduplicated_rows={report.deduplicated_rows} classified_rows={report.classified_rows}"
+        )
     elif args.command == "harvest":
         counts = jobs.run_harvest_urls(
-            spark, read_table(spark, args.tables, "search_terms"), read_table(spark, args.tables, "stored_pages"), args.registry
+            spark,
+            read_table(spark, args.tables, "search_terms"),
+            read_table(spark, args.tables, "stored_pages"),
+            _target(args, args.registry, args.database_ids),
         )
         for keyword, min_price, rows in counts:
             print(f"{keyword}\t{min_price}\t{rows}")
@@ -106,8 +138,8 @@ def main(argv: list[str] | None = None) -> int:
             spark,
             read_table(spark, args.tables, "url_registry"),
             read_table(spark, args.tables, "stored_pages"),
-            args.posts,
-            args.rejects,
+            _target(args, args.posts),
+            _target(args, args.rejects),
         )
         print(f"posts={report.posts} rejects={report.rejects}")
     elif args.command == "merge":

@@ -19,11 +19,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.session import checkpoint_root, checkpointed
+from fleamart.session import checkpoint_root, checkpointed, staged
 
 
 _log = logging.getLogger(__name__)
 
+# Links of one hub that are kept together; a larger hub is split into blocks of about this size.
+BLOCK_ROWS = 20_000
+
 
 def hub_links(edges: DataFrame, hub_hash=F.xxhash64) -> DataFrame:
     """Distinct (node, hub_id) pairs, with a 64-bit id standing for each hub value.
@@ -42,26 +45,39 @@ def hub_links(edges: DataFrame, hub_hash=F.xxhash64) -> DataFrame:
     return edges.join(hub_ids, "hub").select("node", "hub_id").distinct()
 
 
-def components(edges: DataFrame, nodes: DataFrame, hub_hash=F.xxhash64) -> DataFrame:
+def in_blocks(links: DataFrame, block_rows: int) -> DataFrame:
+    """``links`` with the number of ``blocks`` their hub is split into, and the ``block`` of each link.
+
+    Only hubs of more than ``block_rows`` links are split. They are broadcast, as there
+    is at most one for every ``block_rows`` links.
+    """
+    sizes = links.groupBy("hub_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_rows)
+    split = sizes.select("hub_id", F.ceil(F.col("_rows") / block_rows).cast("int").alias("_split"))
+    blocked = links.join(F.broadcast(split), "hub_id", "left").withColumn("blocks", F.coalesce("_split", F.lit(1)))
+    return blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("_split")
+
+
+def components(edges: DataFrame, nodes: DataFrame, hub_hash=F.xxhash64, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Label every node with the least node key of its component.
 
     ``edges`` has columns (node STRING, hub) and ``nodes`` has (node STRING). Nodes
     without edges form components of their own. Returns (node, label).
     """
     checkpoint_root(edges.sparkSession)
-    links = hub_links(edges, hub_hash).persist(StorageLevel.MEMORY_AND_DISK)
+    links = in_blocks(hub_links(edges, hub_hash), block_rows).persist(StorageLevel.MEMORY_AND_DISK)
     # Two copies of the links, partitioned by node and by hub, and labels partitioned by
     # node: checkpoints keep their partitioning, so the joins of every round on these
     # keys need no exchange, and each round shuffles only the two small aggregations.
-    by_node = checkpointed(links.repartition("node"))
-    by_hub = checkpointed(links.repartition("hub_id"))
+    by_node = checkpointed(links.select("node", "hub_id", "blocks").repartition("node"))
+    by_hub = checkpointed(links.select("node", "hub_id", "block").repartition("hub_id", "block"))
     links.unpersist()
     labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")).repartition("node"))
     rounds = 0
     while True:
         rounds += 1
-        hub_label = by_node.join(labels, "node").groupBy("hub_id").agg(F.min("label").alias("hub_label"))
-        reached = by_hub.join(hub_label, "hub_id").groupBy("node").agg(F.min("hub_label").alias("reached"))
+        hub_label = by_node.join(labels, "node").groupBy("hub_id", "blocks").agg(F.min("label").alias("hub_label"))
+        every_block = hub_label.select("hub_id", "hub_label", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        reached = by_hub.join(every_block, ["hub_id", "block"]).groupBy("node").agg(F.min("hub_label").alias("reached"))
         propagated = labels.join(reached, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("step_label"),
@@ -88,5 +104,7 @@ def components(edges: DataFrame, nodes: DataFrame, hub_hash=F.xxhash64) -> DataF
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    """Every node with its label and ``group_size``, the number of nodes that share the label."""
+    # Staged, so that the nodes of a very large group can be split over tasks in the join.
+    sizes = staged(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
     return labels.join(sizes, "label")

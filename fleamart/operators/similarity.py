@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleamart.session import checkpoint_root, checkpointed
+from fleamart.session import checkpoint_root, checkpointed, staged
 
 
 # Guards size bounds against floating-point error, so a bound is never tighter than exact.
@@ -60,7 +60,8 @@ def similar_pairs(texts: DataFrame, threshold: float, col: str = "text", block_r
     checkpoint_root(texts.sparkSession)
     sets = checkpointed(gram_sets(texts, col))
     exploded = sets.select("tid", "size", F.explode("grams").alias("gram"))
-    freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    # Staged, so that the rows of a very common gram can be split over tasks in the join.
+    freq = staged(exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq")), "gram-counts")
     ranked = exploded.join(freq, "gram").withColumn(
         "rank", F.row_number().over(Window.partitionBy("tid").orderBy("freq", "gram"))
     )

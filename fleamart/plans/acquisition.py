@@ -9,7 +9,7 @@ from fleamart.functions import casts
 from fleamart.operators import pages as ops
 from fleamart.operators import registry as reg_ops
 from fleamart.operators.registry import DEFAULT_SITE, Site
-from fleamart.session import checkpointed
+from fleamart.session import checkpointed, staged
 from fleamart.sources.tables import read_table
 
 POST_COLUMNS = ("id", *ops.POST_FIELDS)
@@ -122,7 +122,8 @@ def latest_listing_pages(parsed: DataFrame) -> DataFrame:
 def posts_and_rejects(registry: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Registry rows joined to the latest fetch of their listing page, reject reason included."""
     keyed = registry.select("id", "num", reg_ops.detail_url(F.col("num"), site).alias("url"))
-    return keyed.join(latest_listing_pages(parsed), "url")
+    # Staged, so that the registry rows of a listing sighted very often can be split over tasks.
+    return keyed.join(staged(latest_listing_pages(parsed), "latest-pages"), "url")
 
 
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:

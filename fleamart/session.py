@@ -32,6 +32,17 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a new work folder, and read from there.
+
+    A join with an aggregate reuses the aggregate's partitioning, so adaptive execution
+    cannot split a hot key. Once the aggregate is staged, both sides are shuffled and it can.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, with its lineage cut.
 

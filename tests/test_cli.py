@@ -4,6 +4,27 @@ import os
 import shutil
 
 from fleamart.__main__ import main
+from fleamart.plans.io_round_trips import DERBY_DRIVER, embedded_database
+
+
+def test_cli_counts_rows_of_clean_and_enrich(spark, sf0001, tmp_path, capsys):
+    out = str(tmp_path / "enriched")
+    assert main(["clean-and-enrich", "--listings", os.path.join(sf0001, "raw_listings.parquet"), "--out", out]) == 0
+    counts = dict(part.split("=") for part in capsys.readouterr().out.split())
+    assert list(counts) == ["union_rows", "filtered_rows", "deduplicated_rows", "classified_rows"]
+    assert int(counts["classified_rows"]) == spark.read.parquet(out).count() > 0
+
+
+def test_cli_writes_to_and_reads_from_a_database(spark, sf0001, tmp_path, capsys):
+    database = ["--jdbc-url", embedded_database("cli_test"), "--jdbc-driver", DERBY_DRIVER]
+    assert main(["extract-posts", "--tables", sf0001, "--posts", "POSTS", "--rejects", "REJECTS", *database]) == 0
+    assert main(["extract-posts", "--tables", sf0001, "--posts", "POSTS", "--rejects", "REJECTS", "--resume", *database]) == 0
+    assert main(["enrich", "--query", "SELECT * FROM POSTS", "--out", str(tmp_path / "database"), *database]) == 0
+    assert main(["extract-posts", "--tables", sf0001, "--posts", str(tmp_path / "posts"), "--rejects", str(tmp_path / "rejects")]) == 0
+    assert main(["enrich", "--posts", str(tmp_path / "posts"), "--out", str(tmp_path / "files")]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0] == printed[3] and printed[1] == "posts=0 rejects=0"
+    assert printed[2] == printed[4]
 
 
 def test_cli_runs_jobs(spark, sf0001, tmp_path, capsys):

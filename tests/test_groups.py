@@ -91,6 +91,18 @@ def test_components_on_a_long_chain(spark):
     assert got["z1"] == "z1" and got["z2"] == "z2"
 
 
+def test_components_of_a_hot_hub_are_split_and_stay_whole(spark):
+    from fleamart.operators import components
+
+    # Made-up links for the test: half of all nodes share one hub, the others come in pairs.
+    edges = [(f"a{i:04d}", "hot") for i in range(1000)] + [(f"b{i:04d}", f"h{i // 2}") for i in range(1000)]
+    edges_df = spark.createDataFrame(edges, "node string, hub string")
+    blocks = components.in_blocks(components.hub_links(edges_df), 100).groupBy("hub_id", "block").count()
+    assert max(r["count"] for r in blocks.collect()) < 200
+    got = {r.node: r.label for r in components.components(edges_df, edges_df.select("node"), block_rows=100).collect()}
+    assert got == {n: "a0000" if h == "hot" else f"b{int(n[1:]) // 2 * 2:04d}" for n, h in edges}
+
+
 def test_components_stay_exact_when_hub_hashes_collide(spark, sf0001):
     from pyspark.sql import functions as F
 

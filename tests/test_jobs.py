@@ -99,6 +99,23 @@ def test_band_yield_adds_up_to_the_harvest(spark, sf001):
     assert bands.where(F.col("max_price") != F.col("min_price") + 499999).count() == 0
 
 
+def test_database_assigns_registry_ids(spark, sf001):
+    from fleamart.plans.io_round_trips import DERBY_DRIVER, embedded_database
+    from fleamart.sources import jdbc
+
+    target = jdbc.JdbcTable(embedded_database("identity_test"), "URLS", {"driver": DERBY_DRIVER}, assigns_ids=True)
+    spark._jvm.java.lang.Class.forName(DERBY_DRIVER)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(target.url)
+    connection.createStatement().execute(
+        'CREATE TABLE URLS ("id" BIGINT GENERATED ALWAYS AS IDENTITY, "num" BIGINT, "site_name" VARCHAR(99), "keyword" VARCHAR(99))'
+    )
+    connection.close()
+    terms, pages = read_table(spark, sf001, "search_terms"), read_table(spark, sf001, "stored_pages")
+    rows = sum(n for _ in range(2) for _, _, n in jobs.run_harvest_urls(spark, terms, pages, target))
+    stored = jobs.read_target(spark, target)
+    assert stored.count() == stored.select("id").distinct().count() == rows > 0
+
+
 def test_harvest_into_a_database_table(spark, sf001):
     from fleamart.plans.io_round_trips import DERBY_DRIVER, embedded_database
     from fleamart.sources import jdbc
