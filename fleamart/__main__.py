@@ -153,14 +153,16 @@ def main(argv: list[str] | None = None) -> int:
         print(f"listings={merged.count()}")
     elif args.command == "stream":
         from fleamart.streaming import jobs as streaming
+        from fleamart.streaming import versions
 
         paths = streaming.StreamPaths.under(args.state)
         table = "raw_listings" if args.job == "clean" else "stored_pages"
         source = streaming.read_stream(spark, args.source, table)
         if args.job == "posts":
             streaming.run_extract_posts(source, paths)
-            posts, rejects = streaming.extracted_posts(spark, paths, read_table(spark, args.tables, "url_registry"))
+            posts, rejects = streaming.publish_posts(spark, paths, read_table(spark, args.tables, "url_registry"))
             print(f"posts={posts.count()} rejects={rejects.count()}")
+            print(f"posts_path={versions.current(spark, paths.posts)} rejects_path={versions.current(spark, paths.rejects)}")
         elif args.job == "harvest":
             streaming.run_harvest_urls(source, read_table(spark, args.tables, "search_terms"), paths)
             print(f"sightings={streaming.harvested_urls(spark, paths).count()}")
