@@ -39,15 +39,18 @@ def letters_of(text: str | None) -> list[str]:
 
 
 class PieceTable:
-    """Finds many strings at once among the pieces of a vocabulary, by 64-bit hashes.
+    """Finds many strings at once among the pieces of a vocabulary and their beginnings, by 64-bit hashes.
 
-    A piece sits in the slot that one half of its hash names, or else the other half.
+    Pieces come first, in their order, then beginnings that are no pieces; ``goes_on`` tells
+    which of them a longer piece starts with. A string sits in the slot that one half of
+    its hash names, or else the other half.
     """
 
-    BITS = np.uint64(20)
-
     def __init__(self, pieces: list[str]):
         self.longest = max(map(len, pieces), default=1)
+        beginnings = {p[:i] for p in pieces for i in range(1, len(p))}
+        pieces = pieces + sorted(beginnings.difference(pieces))
+        self.goes_on = np.array([p in beginnings for p in pieces] + [False])
         for seed in range(1, 100):
             self.factor = np.uint64(0x9E3779B97F4A7C15 * (2 * seed + 1) % 2**64)
             self.hashes = np.append(self._hash(pieces), np.uint64(0))
@@ -78,7 +81,7 @@ class PieceTable:
         return hashes >> np.uint64(44), (hashes >> np.uint64(20)) & np.uint64((1 << 20) - 1)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece number of each hash, or the number of pieces if it is none."""
+        """The number of each hash's piece or beginning, or how many there are if it is none."""
         first, second = self._halves(hashes)
         found = self.slots[0, first]
         missed = np.flatnonzero(self.hashes[found] != hashes)
@@ -117,7 +120,7 @@ class PieceModel:
         share before position i is left. Values are scaled up when they get small, so
         words of any length work.
         """
-        lookup, table, length = self.lookup, self.table, len(words[0])
+        lookup, table, length, other = self.lookup, self.table, len(words[0]), len(self.pieces)
         characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).T.astype(np.uint64)
         scale = np.zeros((len(words), 1))
         reached = {0: np.ones((len(words), len(self.languages)))}
@@ -128,16 +131,21 @@ class PieceModel:
                 scale += np.log(least)
                 here = here / least
                 reached = {i: values / least for i, values in reached.items()}
-            hashes = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(start + lookup.longest, length) + 1):
-                hashes = lookup.extend(hashes, characters[end - 1])
+            rows, hashes = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for end in range(start + 1, length + 1):
+                hashes = lookup.extend(hashes, characters[end - 1, rows])
                 piece = lookup.find(hashes)
                 if end == start + 1:  # a single character always has a probability
-                    reached[end] = reached.get(end, 0.0) + here * table[piece]
-                    continue
-                hits = np.flatnonzero(piece < len(self.pieces))
-                target = reached.setdefault(end, np.zeros_like(here))
-                target[hits] += here[hits] * table[piece[hits]]
+                    reached[end] = reached.get(end, 0.0) + here * table[np.minimum(piece, other)]
+                else:
+                    hits = np.flatnonzero(piece < other)
+                    target = reached.setdefault(end, np.zeros_like(here))
+                    target[rows[hits]] += here[rows[hits]] * table[piece[hits]]
+                # Only words that a longer piece may match here are looked at further.
+                longer = np.flatnonzero(lookup.goes_on[piece])
+                if not len(longer):
+                    break
+                rows, hashes = rows[longer], hashes[longer]
         return np.log(np.maximum(reached[length], 1e-300)) + scale
 
 
