@@ -5,13 +5,16 @@ a latent space, the leading right singular vectors of all the corpus' passages.
 from a randomised decomposition that reads the corpus once: each task sums A'(A R) for its
 passages A and a fixed random R, and the small sums are all that is brought together.
 
-Passages near an item by cosine are compared with it word by word. A longest common
+Passages near an item by cosine are compared with it word by word, and so are those that
+hold enough of its distinct words: a fixed rank gives rare words less weight as the
+vocabulary grows, so the words around a copy can hide it from the cosine. A longest common
 subsequence of most of the item's words is a leak; with fewer words in common, the
 passage must also contain the item's answer.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -189,17 +192,62 @@ def singular_vectors(sketch: np.ndarray, random: np.ndarray, rank: int) -> np.nd
     return left[:, :rank]
 
 
+class SharedWords:
+    """Finds the passages that hold the share ``least`` of an item's words, in any order.
+
+    Only an item's rarest words are looked up. Those left out fill a known number of its
+    places, so a passage that holds the share must hold what remains of it in the others.
+    """
+
+    def __init__(self, items: list[np.ndarray], seen: np.ndarray, least: float):
+        words, owners, places, needed = [], [], [], []
+        for i, item in enumerate(items):
+            own, counts = np.unique(item, return_counts=True)
+            order = np.argsort(seen[own], kind="stable")
+            filled = np.cumsum(counts[order])
+            # Any depth above 1 - least finds all; a deeper one lets fewer other passages through.
+            last = int(np.searchsorted(filled, (1 - least * 0.7) * len(item)))
+            rare = order[: last + 1]
+            words.append(own[rare])
+            owners.append(np.full(len(rare), i))
+            places.append(counts[rare])
+            needed.append(max(1, math.ceil(least * len(item)) - len(item) + int(counts[rare].sum())))
+        word = np.concatenate(words)
+        order = np.argsort(word, kind="stable")
+        self.owners, self.places = np.concatenate(owners)[order], np.concatenate(places)[order].astype(np.int32)
+        self.counts = np.bincount(word, minlength=len(seen))
+        self.first = np.cumsum(self.counts) - self.counts
+        self.needed = np.array(needed, np.int32)
+
+    def find(self, passage: np.ndarray, word: np.ndarray, passages: int) -> np.ndarray:
+        """Whether each passage (row) may hold enough of each item (column); words can repeat."""
+        known = np.flatnonzero(self.counts[word])
+        pairs = np.sort(passage[known] * len(self.counts) + word[known])
+        passage, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.counts))
+        counts = self.counts[word]
+        entry = np.repeat(self.first[word] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        held = np.zeros(passages * len(self.needed), np.int32)
+        np.add.at(held, np.repeat(passage * len(self.needed), counts) + self.owners[entry], self.places[entry])
+        return held.reshape(passages, -1) >= self.needed
+
+
 class Detector:
-    """Finds the items of one block in texts, with everything it needs to do so."""
+    """Finds the items of one block in texts, with everything it needs to do so.
+
+    ``seen`` has the number of passages with each word.
+    """
 
-    def __init__(self, items: list[Item], vocabulary: Vocabulary, latent: np.ndarray, cosine: float, enough: float, reworded: float):
+    def __init__(self, items: list[Item], vocabulary: Vocabulary, latent: np.ndarray, seen: np.ndarray, cosine: float, enough: float, reworded: float):
         self.items, self.vocabulary, self.latent = items, vocabulary, latent.astype(np.float32)
         self.telling, self.places = latent.any(axis=1), [word_places(item.words.tolist()) for item in items]
         self.cosine, self.enough, self.reworded = cosine, enough, reworded
         self.groups: dict[int, list[int]] = defaultdict(list)
         for i, item in enumerate(items):
             self.groups[max(SHORTEST, 1 << (len(item.words) - 1).bit_length())].append(i)
-        self.vectors = {n: self._unit(np.stack([self.latent[vocabulary.number(items[i].words)].sum(axis=0) for i in group])) for n, group in self.groups.items()}
+        numbers = [vocabulary.number(item.words) for item in items]
+        self.vectors = {n: self._unit(np.stack([self.latent[numbers[i]].sum(axis=0) for i in group])) for n, group in self.groups.items()}
+        self.shared = {n: SharedWords([numbers[i] for i in group], seen, reworded) for n, group in self.groups.items()}
+        self.searched = self.telling | np.any([shared.counts > 0 for shared in self.shared.values()], axis=0)
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -210,10 +258,12 @@ class Detector:
         best: list[dict[int, dict]] = [{} for _ in counts]
         word = self.vocabulary.number(hashes)
         at = np.flatnonzero(word >= 0)
-        at = at[self.telling[word[at]]]
+        at = at[self.searched[word[at]]]
         if not len(at):
             return [[] for _ in counts]
-        rows = self.latent[word[at]]
+        word = word[at]
+        telling = np.flatnonzero(self.telling[word])
+        rows = self.latent[word[telling]]
         ends = np.cumsum(counts)
         text = np.searchsorted(ends, at, side="right")
         for length, group in self.groups.items():
@@ -222,17 +272,26 @@ class Detector:
             first = np.cumsum(blocks) - blocks
             block = first[text] + (at - (ends - counts)[text]) // length
             used = block[np.append(True, block[1:] != block[:-1])]
-            sums = _sums(rows, block)
+            own = np.searchsorted(used, block)
+            sums = np.zeros((len(used), rows.shape[1]), np.float32)
+            if len(telling):
+                told = own[telling]
+                sums[told[np.diff(told, prepend=-1) > 0]] = _sums(rows, told)
             alone = sums.copy()
-            # A passage is a block with its successor; where only the successor has telling words, it starts there.
-            follows = np.append(used[1:] == used[:-1] + 1, False)
-            sums[follows] += alone[np.flatnonzero(follows) + 1]
+            # A passage is a block with its successor; where only the successor has words to search, it starts there.
+            follower = np.diff(used, prepend=-2) == 1
+            after = np.flatnonzero(follower)
+            sums[after - 1] += alone[after]
             near = self._unit(sums) @ self.vectors[length].T
-            for passage, i in zip(*np.nonzero(near >= self.cosine), strict=True):
-                number = int(np.searchsorted(first, used[passage], side="right")) - 1
-                start = int(used[passage] - first[number]) * length
-                offset, end = int(ends[number] - counts[number]), int(ends[number])
-                inside = hashes[offset + start : min(offset + start + 2 * length, end)]
+            second = np.flatnonzero(follower[own])
+            holds = self.shared[length].find(np.append(own, own[second] - 1), np.append(word, word[second]), len(used))
+            passages, likely = np.nonzero((near >= self.cosine) | holds)
+            numbers = np.searchsorted(first, used[passages], side="right") - 1
+            starts = (used[passages] - first[numbers]) * length
+            begins = (ends - counts)[numbers] + starts
+            stops = np.minimum(begins + 2 * length, ends[numbers])
+            for passage, i, number, start, begin, stop in zip(*(x.tolist() for x in (passages, likely, numbers, starts, begins, stops)), strict=True):
+                inside = hashes[begin:stop]
                 found = self._compare(group[i], inside)
                 if found and found["common"] > best[number].get(group[i], {"common": 0})["common"]:
                     best[number][group[i]] = found | {"start": start, "words": len(inside), "cosine": float(near[passage, i])}
@@ -263,7 +322,7 @@ def _fit(texts: DataFrame, items: list[Item], rank: int, cosine: float, enough:
     weights = np.where(telling, np.log((1 + passages) / (1 + counts)) + 0.01, 0.0)
     random = np.random.default_rng(7).standard_normal((len(weights), min(len(weights), rank + OVERSAMPLING)))
     latent = singular_vectors(_sketch(texts, vocabulary, weights, random), random, rank)
-    return Detector(items, vocabulary, latent * weights[:, None], cosine, enough, reworded)
+    return Detector(items, vocabulary, latent * weights[:, None], counts, cosine, enough, reworded)
 
 
 def find_leaks(
@@ -281,9 +340,10 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with an array column ``output`` of the benchmark items that each text contains.
 
-    An item is contained where a passage's cosine with it is at least ``cosine``, and a
-    common subsequence has the share ``enough`` of its words, or ``reworded`` if its answer
-    stands in the passage word for word. Each item is listed once, with its best passage
+    An item is contained where a common subsequence of it and a passage has the share
+    ``enough`` of its words, or ``reworded`` if its answer stands in the passage word for
+    word. Passages are compared with an item if their cosine with it is at least ``cosine``,
+    or if they hold the share ``reworded`` of its words in any order. Each item is listed once, with its best passage
     (first word, words), cosine and share. Null texts and texts or items without words
     match nothing; repeated items are each listed; a column named ``output`` is replaced.
     Large benchmarks are searched in blocks of ``ITEMS_AT_ONCE`` items.

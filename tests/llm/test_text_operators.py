@@ -291,3 +291,19 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert pairs == {(40 + i, i) for i in range(30)} | {(70 + i, i) for i in range(5)}
     nothing = decontamination.find_leaks(docs(spark, texts[:2]), benchmark.where("false")).collect()
     assert [r.leaks for r in nothing] == [[], []]
+
+
+def test_copies_among_the_words_of_the_benchmark_are_found(spark):
+    dice = random.Random(11)
+    words = [a + b for a in WORDS[:60] for b in WORDS[:20]]
+    weights = [1 / (i + 5) for i in range(len(words))]
+
+    def text(count):
+        return " ".join(dice.choices(words, weights, k=count))
+
+    items = [text(15 + i % 40) for i in range(60)]
+    texts = [text(90) + " " + item + " " + text(90) for item in items] + [text(200) for _ in range(100)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id LONG, text STRING")
+    # The words around a copy keep its passage below this cosine, as a large vocabulary does with lower ones.
+    found = decontamination.find_leaks(docs(spark, texts), benchmark, cosine=0.9).collect()
+    assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {(i, i) for i in range(60)}
