@@ -271,14 +271,15 @@ class Detector:
             blocks = -(-counts // length) + 1
             first = np.cumsum(blocks) - blocks
             block = first[text] + (at - (ends - counts)[text]) // length
-            used = block[np.append(True, block[1:] != block[:-1])]
+            # A passage is a block with its successor. An item may begin with other words in the block before its first searched one.
+            used = np.sort(np.append(block, block[block > first[text]] - 1))
+            used = used[np.diff(used, prepend=-1) > 0]
             own = np.searchsorted(used, block)
             sums = np.zeros((len(used), rows.shape[1]), np.float32)
             if len(telling):
                 told = own[telling]
                 sums[told[np.diff(told, prepend=-1) > 0]] = _sums(rows, told)
             alone = sums.copy()
-            # A passage is a block with its successor; where only the successor has words to search, it starts there.
             follower = np.diff(used, prepend=-2) == 1
             after = np.flatnonzero(follower)
             sums[after - 1] += alone[after]

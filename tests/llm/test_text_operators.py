@@ -307,3 +307,13 @@ def test_copies_among_the_words_of_the_benchmark_are_found(spark):
     # The words around a copy keep its passage below this cosine, as a large vocabulary does with lower ones.
     found = decontamination.find_leaks(docs(spark, texts), benchmark, cosine=0.9).collect()
     assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {(i, i) for i in range(60)}
+
+
+def test_a_copy_that_begins_with_common_words_is_whole(spark):
+    common, rare = WORDS[:10], [w + "x" for w in WORDS[:22]]
+    item = " ".join(common + rare)
+    # The item's common words end a block of 32, its rare ones begin the next.
+    texts = [prose(1, 22) + " " + item + " " + prose(2, 50)] + [" ".join(common) + " " + prose(i, 200) for i in range(10, 50)]
+    benchmark = spark.createDataFrame([(5, item)], "item_id LONG, text STRING")
+    found = decontamination.find_leaks(docs(spark, texts), benchmark).collect()
+    assert [(r.doc_id, x.item_id, x.common) for r in found for x in r.leaks] == [(0, 5, 1.0)]
