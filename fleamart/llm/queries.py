@@ -53,7 +53,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner-product matches of every fiftieth embedding, on components in 256ths."""
-    scaled = read(spark, folder, "embeddings").select(
+    # floor() makes whole numbers of NaN and infinity, so these go before it.
+    scaled = topk.finite_vectors(read(spark, folder, "embeddings"), "embedding").select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding")
     )
     found = topk.top_k(scaled.where(F.col("vec_id") % 50 == 0), scaled, 5)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleamart.llm import chat, decontamination, jaccard_join, language_id, license_scan, mixing, repeats, topk, url_filter, warc
+from fleamart.llm import chat, decontamination, jaccard_join, language_id, license_scan, mixing, queries, repeats, topk, url_filter, warc
 
 WORDS = ["".join(p) for p in itertools.product("bdgklmnprst", "aeiou", "lnrst")]
 
@@ -206,6 +206,13 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(frame.where("false"), frame, 5).count() == 0
 
 
+def test_nearest_vectors_leave_out_those_that_are_not_finite(spark, tmp_path):
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(50, [float("inf"), 1.0]), (51, [float("inf"), 0.0]), (52, [float("nan"), 9.0]), (53, None)]
+    spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == {(0, i, i, 65536) for i in range(1, 6)}
+
+
 # --- near copies
 
 
