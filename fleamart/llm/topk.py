@@ -118,14 +118,15 @@ def top_k(
     Returns (query_id, rank from 1, row id, score DOUBLE), ties to the smaller id, null ids
     last; fewer rows if there are fewer candidates. Components are doubles, so sums of whole
     numbers are exact up to 2**53. Null vectors and those with null or non-finite components
-    take no part; a shorter vector counts as filled up with zeros.
+    take no part; a shorter vector counts as filled up with zeros. A query row that occurs
+    more than once is asked once; repeated data rows each take a rank.
 
     Every block of ``query_rows`` queries meets every block of ``data_rows`` vectors in a
     task of its own, where both are indexed; only k rows per query leave it.
     """
     cast = [F.coalesce(F.col(row_id), F.lit(_NO_ID)).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")]
     data = written(finite_vectors(data, vector).select(*cast), "vectors")
-    queries = written(finite_vectors(queries, vector).select(*cast), "queries")
+    queries = written(finite_vectors(queries, vector).select(*cast).distinct(), "queries")
     groups, blocks = (max(1, -(-frame.count() // rows)) for frame, rows in ((data, data_rows), (queries, query_rows)))
     dealt = F.xxhash64("id", "vector")
     keys = ["block", "part"]

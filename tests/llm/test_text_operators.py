@@ -213,6 +213,13 @@ def test_nearest_vectors_leave_out_those_that_are_not_finite(spark, tmp_path):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == {(0, i, i, 65536) for i in range(1, 6)}
 
 
+def test_a_repeated_query_row_is_asked_once(spark):
+    frame = spark.createDataFrame([(i, [float(i)]) for i in range(6)], "vec_id LONG, embedding ARRAY<DOUBLE>")
+    asked = frame.where("vec_id = 1")
+    found = topk.top_k(asked.union(asked), frame, 3).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 5), (2, 4), (3, 3)]
+
+
 # --- near copies
 
 
