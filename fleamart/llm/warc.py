@@ -20,8 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# An element without its end tag runs to the end of the page.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+# An element without its end tag runs to the end of the page. A head may lack its end tag, so
+# what stands in it is hidden piece by piece; the values of its tags may hold a ">".
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(?:meta|link|base)\b(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    re.S | re.I,
+)
 _BREAKING = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
     r"|pre|section|table|td|th|tr|ul)(?=[\s/>])[^>]*(?:>|\Z)",

@@ -105,6 +105,13 @@ def test_warc_records_keep_their_source(spark):
     assert rest[:length] == bytes(conversion.block) and rest[length:] == b"\r\n\r\n"
 
 
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", "", "</head>"])
+def test_a_head_needs_no_end_tag(end):
+    head = "<html><head><title>Name</title><meta name=d content='a > b'><meta content=\"c > d\"><style>p {}</style><link href=x>"
+    assert warc.page_text(head + end + "<p>One<p>two") == "One\ntwo"
+    assert warc.page_text(head + end + "One <b>two</b>") == "One two"
+
+
 # --- chat formatting
 
 
