@@ -114,5 +114,5 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     are counted apart from it, so that the html is shuffled once.
     """
     latest = pages.groupBy("url").agg(F.max_by("html", "fetched_at").alias("html"), F.max("fetched_at").alias("fetched_at"))
-    fetches = pages.select("url", "fetched_at").distinct().groupBy("url").agg(F.count("fetched_at").alias("fetches"))
-    return latest.join(fetches, "url").select("url", "html", "fetched_at", "fetches")
+    fetches = pages.select(F.col("url").alias("_url"), "fetched_at").distinct().groupBy("_url").agg(F.count("fetched_at").alias("fetches"))
+    return latest.join(fetches, F.col("url").eqNullSafe(F.col("_url"))).select("url", "html", "fetched_at", "fetches")

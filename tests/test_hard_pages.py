@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleamart.functions import catalogue, dates
+from fleamart.operators.registry import latest_pages
 from fleamart.plans import acquisition, registry
 from fleamart.session import checkpoint_root
 from fleamart.streaming.jobs import hour_of
@@ -51,6 +52,12 @@ def test_latest_readable_fetch_counts(spark, tmp_path):
     assert latest[url] == (days[2], 3)
 
 
+def test_pages_without_a_url_keep_their_latest_copy(spark):
+    days = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    pages = spark.createDataFrame([(None, "old", days[0]), (None, "new", days[1]), ("u", "x", days[0])], "url STRING, html STRING, fetched_at TIMESTAMP_NTZ")
+    assert {tuple(r) for r in latest_pages(pages).collect()} == {(None, "new", days[1], 2), ("u", "x", days[0], 1)}
+
+
 def test_long_ago_and_clock_changes(spark):
     row = spark.sql("SELECT '3500000일 전' AS token, TIMESTAMP_NTZ'2024-03-10 02:30:15.5' AS at")
     ago = row.select((F.col("at") == dates.resolve_relative_date(F.col("token"), F.col("at")) + F.make_dt_interval(F.lit(3_500_000))).alias("same"))
