@@ -17,8 +17,14 @@ LEAST_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear; those without letters, or torn between languages, go."""
-    named = language_id.identify(docs, language_id.train(docs), output="_language")
+    """Documents whose language is clear; those without letters, or torn between languages, go.
+
+    If no document names its language, there is nothing to tell them by, and all with letters stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language_id.identify(docs, model, output="_language")
     kept = (F.col("_language.label") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_CERTAINTY)
     return named.where(kept).select(docs.columns)
 

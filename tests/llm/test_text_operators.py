@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleamart.llm import chat, decontamination, jaccard_join, language_id, license_scan, mixing, queries, repeats, topk, url_filter, warc
 
 WORDS = ["".join(p) for p in itertools.product("bdgklmnprst", "aeiou", "lnrst")]
@@ -165,6 +166,12 @@ def test_languages_are_told_apart(spark):
     assert {r.language.label for r in language_id.identify(frame, empty).collect()} == {"und"}
 
 
+def test_without_known_languages_texts_with_letters_stay(spark):
+    rows = [(0, "some words", None), (1, "12 - 3", None), (2, None, None), (3, "слова", None)]
+    unnamed = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unnamed, "").collect()} == {0, 3}
+
+
 # --- mixing
 
 
