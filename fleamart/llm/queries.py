@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, repeats, topk, url_filter
+from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, repeats, topk, url_filter
 from fleamart.llm.tables import read, small_side, text_key, written
 
 # The longest fitting rule decides: a host with its subdomains, below a path.
@@ -61,6 +61,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest neighbours found for every twentieth embedding."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
     docs = read(spark, folder, "documents")
