@@ -117,11 +117,19 @@ class Best:
             exact[np.take_along_axis(scores, near, 1) == -np.inf] = -np.inf
             self.add(names, exact, ids[near])
 
-    def taken(self) -> pa.RecordBatch:
-        """All scores so far, as (query_id, id, score)."""
-        scores, queries = self.scores[: len(self.rows)], np.fromiter(self.rows, np.int64, len(self.rows))
-        row, place = np.nonzero(scores > -np.inf)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries[row], self.ids[row, place], scores[row, place])], ["query_id", "id", "score"])
+    def lists(self) -> pa.RecordBatch:
+        """One row per query with its k best, filled up with scores of minus infinity: (query_id, ids, scores)."""
+        count = len(self.rows)
+        ends = pa.array(np.arange(count + 1, dtype=np.int32) * self.k)
+        found = [pa.ListArray.from_arrays(ends, pa.array(x[:count].ravel())) for x in (self.ids, self.scores)]
+        return pa.RecordBatch.from_arrays([pa.array(list(self.rows), pa.int64()), *found], ["query_id", "ids", "scores"])
+
+    def ranked(self) -> pa.RecordBatch:
+        """One row per query and rank: (query_id, rank, id, score)."""
+        queries = np.fromiter(self.rows, np.int64, len(self.rows))
+        row, place = np.nonzero(self.scores[: len(queries)] > -np.inf)
+        columns = queries[row], (place + 1).astype(np.int32), self.ids[row, place], self.scores[row, place]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "rank", "id", "score"])
 
 
 def _packed(rows: DataFrame, size: int, number: str) -> DataFrame:
@@ -156,9 +164,9 @@ def _matrix(vectors: list[bytes], number: str) -> np.ndarray:
 
 
 def _search(stored: DataFrame, asked: DataFrame, k: int, number: str, block_rows: int) -> DataFrame:
-    """(query_id, id, score) of the best vectors that each query meets in its buckets, up to k from each task.
+    """(query_id, rank, id, score) of the k best vectors that each query meets in its buckets.
 
-    Buckets with very many vectors or queries are dealt in blocks, and each block of
+    A task hands on one row per query, with the best of all buckets it has seen. Buckets with very many vectors or queries are dealt in blocks, and each block of
     vectors meets each block of queries.
     """
 
@@ -185,12 +193,28 @@ def _search(stored: DataFrame, asked: DataFrame, k: int, number: str, block_rows
             elif here is not None and here[0] == places[0]:
                 best.compare(np.array(ids), _matrix(vectors, number), *here[1:])
                 if len(best.rows) > _QUERIES_HELD:
-                    yield best.taken()
+                    yield best.lists()
                     best = Best(k)
-        yield best.taken()
+        yield best.lists()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = Best(k)
+        for batch in batches:
+            queries = batch.column(0).to_numpy()
+            ids, scores = (np.asarray(c.flatten()).reshape(-1, k) for c in batch.columns[1:])
+            first = np.searchsorted(queries, queries)
+            if len(best.rows) > _QUERIES_HELD and queries[0] not in best.rows:
+                yield best.ranked()
+                best = Best(k)
+            for turn in range(int((np.arange(len(first)) - first).max(initial=-1)) + 1):
+                rows = np.flatnonzero(np.arange(len(first)) - first == turn)
+                best.add(queries[rows], scores[rows], ids[rows])
+        yield best.ranked()
 
     together = dealt(stored, False).unionByName(dealt(asked, True))
-    return together.repartition("place").sortWithinPartitions("place", "query").mapInArrow(compare, "query_id LONG, id LONG, score DOUBLE")
+    met = together.repartition("place").sortWithinPartitions("place", "query").mapInArrow(compare, "query_id LONG, ids ARRAY<LONG>, scores ARRAY<DOUBLE>")
+    by_query = met.repartition("query_id").sortWithinPartitions("query_id")
+    return by_query.mapInArrow(merge, "query_id LONG, rank INT, id LONG, score DOUBLE")
 
 
 def nearest(
@@ -239,15 +263,10 @@ def nearest(
     stored = _in_buckets(rows, number, lambda v: hasher.buckets(v, longest))
     visited = _in_buckets(asked, number, lambda v: hasher.probes(v, probes))
 
-    def ranked(found: DataFrame) -> DataFrame:
-        # A pair that was met twice has one score, and so one rank.
-        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-        return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
-
-    result = written(ranked(_search(stored, visited, k, number, block_rows)), "neighbours")
+    result = written(_search(stored, visited, k, number, block_rows), "neighbours")
     full = result.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = written(asked.join(full, "id", "left_anti"), "short-queries")
     if not short.isEmpty():
         everywhere = [side.withColumn("bucket", F.lit(0).cast("long")) for side in (rows, short)]
-        result = result.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(ranked(_search(*everywhere, k, number, block_rows)))
+        result = result.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(_search(*everywhere, k, number, block_rows))
     return result.select("query_id", "rank", F.col("id").alias(row_id), "score")
