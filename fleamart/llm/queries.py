@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, repeats, topk, url_filter
+from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, periodic_runs, repeats, topk, url_filter
 from fleamart.llm.tables import read, small_side, text_key, written
 
 # The longest fitting rule decides: a host with its subdomains, below a path.
@@ -102,3 +102,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the longest of them, and what is left with one period of each."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
