@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, periodic_runs, repeats, topk, url_filter
+from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, periodic_runs, prefix_trie, repeats, topk, url_filter
 from fleamart.llm.tables import read, small_side, text_key, written
 
 # The longest fitting rule decides: a host with its subdomains, below a path.
@@ -120,3 +120,19 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
         "n_words",
     )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of conversations, named by its smallest conversation and its depth."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    ended = prefix_trie.joined_where_present(trie.nodes, prefix_trie.id_digests(trie.conversations), "sequence")
+    return ended.select(
+        F.col("conversation").alias("conv_id"),
+        "depth",
+        F.col("parent").alias("parent_conv_id"),
+        F.col("n_conversations").alias("n_convs"),
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
