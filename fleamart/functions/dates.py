@@ -49,8 +49,6 @@ def extract_date_token(meta_line: Column) -> Column:
 _DAY_COUNT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-# Timestamps are 64-bit microseconds, which reach about 106 million days; more resolve to null.
-_MAX_DAYS = 100_000_000
 
 
 def _iso_timestamp(token: Column) -> Column:
@@ -72,15 +70,15 @@ def _iso_timestamp(token: Column) -> Column:
 def resolve_relative_date(token: Column, as_of: Column) -> Column:
     """Resolve a date token against the fetch time ``as_of`` (TIMESTAMP_NTZ).
 
-    ``N일 전`` (N days ago) gives as-of minus N days, null when N is not an integer;
+    ``N일 전`` (N days ago) gives as-of minus N days, null when N is not an integer or no
+    timestamp reaches so far;
     any other token with ``전`` (ago) gives as-of itself, even for hours, months or
     years; otherwise the token is read as ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``,
     and is null when neither fits.
     """
     days = F.substring_index(token, "일", 1)
     days_num = F.when(days.rlike(_DAY_COUNT), F.trim(days).try_cast("int"))
-    days_num = F.when(F.abs(days_num) <= _MAX_DAYS, days_num)
-    ago = as_of - F.make_dt_interval(days_num)
+    ago = F.try_subtract(as_of, F.make_interval(days=days_num))
     return (
         F.when(token.contains("전") & token.contains("일"), ago)
         .when(token.contains("전"), as_of)

@@ -74,6 +74,13 @@ class _TreeBuilder(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """The base class raises an error for a declaration like ``<![x]>``; browsers skip it, and so does this."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data):
         self.open[-1].children.append(data)
 

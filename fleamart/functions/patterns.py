@@ -26,7 +26,7 @@ DEFECT_GAP = 10
 PARTS_WORD = "부품용"
 
 # Spellings that introduce the extended-warranty care plan.
-CARE_WORDS = ("케어", "캐어", "애케", "애캐")
+CARE_WORDS = ("케어", "캐어", "애케", "애캐", "애케플", "애캐플")
 
 # Words that confirm the plan: included, until, has, applied.
 CARE_CONFIRMATIONS = ("포함", "까지", "있", "적용")

@@ -109,7 +109,8 @@ def listing_numbers(links: DataFrame) -> DataFrame:
 
 
 def header_lines(header_text: Column) -> Column:
-    return F.split(header_text, "\n")
+    """Lines of a header block; null if it has none."""
+    return F.when(header_text != "", F.split(header_text, "\n"))
 
 
 def listing_columns(df: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def listing_columns(df: DataFrame) -> DataFrame:
             "meta_line": F.get("_lines", 2),
             "context": F.get("_pieces", 0),
             "location": F.get("_pieces", 1),
-            "_line_count": F.size("_lines"),
+            "_line_count": F.coalesce(F.size("_lines"), F.lit(0)),
         }
     ).drop("_lines", "_pieces")
     typed = fields.withColumns(

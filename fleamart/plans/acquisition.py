@@ -92,14 +92,17 @@ def reject_unparsable_pages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("url", "fetched_at", F.col("reject_reason").alias("reason"))
 
 
+def searched_pages(terms: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Every frontier URL with the ``links`` and ``fetched_at`` of its latest fetch, null if it was never stored."""
+    # Copies of one fetch are identical, so the latest fetch needs no de-duplication first.
+    latest = ops.latest_fetch(parsed.where(F.col("url").contains("/search/")), "url", ["links"])
+    return reg_ops.search_frontier(terms, site).join(latest, "url", "left")
+
+
 def harvest_links(terms: DataFrame, parsed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Registry rows (num, site_name, keyword) from the latest fetch of each frontier URL,
     with the band and page they came from."""
-    frontier = reg_ops.search_frontier(terms, site)
-    # Copies of one fetch are identical, so the latest fetch needs no de-duplication first.
-    search = parsed.where(F.col("url").contains("/search/"))
-    latest = ops.latest_fetch(search, "url", ["links"])
-    pages = frontier.join(latest, "url").where(F.col("links").isNotNull())
+    pages = searched_pages(terms, parsed, site).where(F.col("links").isNotNull())
     links = pages.select("keyword", "min_price", "page", "url", "fetched_at", F.inline("links"))
     num = casts.parse_listing_num(F.col("href"))
     return links.withColumn("num", num).where(F.col("num").isNotNull()).select(
@@ -182,15 +185,17 @@ def price_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def harvest_band_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per search keyword and price band: result pages stored, registry rows they give and
-    distinct listing numbers, from the latest fetch of each frontier URL.
+    distinct listing numbers, from the latest fetch of each frontier URL. Blocked and empty
+    pages count as stored, and a band without any page has zeros.
 
     Shows which bands are exhausted before their last page and which keep yielding,
     so the band width and page depth of the crawl can be tuned.
     """
     terms = read_table(spark, folder, "search_terms")
-    rows = harvest_links(terms, parsed_pages(spark, folder, SEARCH_MARKER))
-    return rows.groupBy("keyword", "min_price").agg(
+    pages = searched_pages(terms, parsed_pages(spark, folder, SEARCH_MARKER))
+    rows = pages.select("keyword", "min_price", F.when(F.col("fetched_at").isNotNull(), F.col("url")).alias("url"), F.inline_outer("links"))
+    return rows.withColumn("num", casts.parse_listing_num(F.col("href"))).groupBy("keyword", "min_price").agg(
         F.count_distinct("url").alias("pages"),
-        F.count(F.lit(1)).alias("sightings"),
+        F.count("num").alias("sightings"),
         F.count_distinct("num").alias("listings"),
     ).select("keyword", "min_price", (F.col("min_price") + (DEFAULT_SITE.band_width - 1)).alias("max_price"), "pages", "sightings", "listings")

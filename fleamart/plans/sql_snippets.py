@@ -108,7 +108,7 @@ def battery_expr(ctx: str) -> str:
 
 
 DEFECTS = ("기스", "깨짐", "잔상", "흠집", "파손", "찍힘")
-CARE = "(?:케어|캐어|애케|애캐).{0,15}(?:포함|까지|있|적용)"
+CARE = "(?:케어|캐어|애케|애캐|애케플|애캐플).{0,15}(?:포함|까지|있|적용)"
 
 
 def tag_exprs(title: str, ctx: str) -> list[str]:

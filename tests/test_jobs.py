@@ -131,3 +131,18 @@ def test_harvest_into_a_database_table(spark, sf001):
     again = jobs.read_target(spark, target)
     assert again.count() == 2 * first
     assert again.select("id").distinct().count() == again.count()
+
+
+def test_a_first_harvest_creates_a_table_that_numbers_its_rows(spark, sf001, tmp_path):
+    from fleamart.plans.io_round_trips import DERBY_DRIVER, embedded_database
+    from fleamart.sources import jdbc
+
+    database, driver = embedded_database("first_harvest"), {"driver": DERBY_DRIVER}
+    target = jdbc.JdbcTable(database, "URL_LIST", driver, assigns_ids=True)
+    terms, pages = read_table(spark, sf001, "search_terms"), read_table(spark, sf001, "stored_pages")
+    rows = sum(n for _, _, n in jobs.run_harvest_urls(spark, terms, pages, target))
+    assert not jdbc.table_exists(spark, jdbc.JdbcTable(database, "URL%LIST", driver))
+    registry = jobs.read_target(spark, target)
+    assert registry.select("id").distinct().count() == rows > 0
+    extracted = jobs.run_extract_posts(spark, registry, pages, str(tmp_path / "posts"), str(tmp_path / "rejects"))
+    assert extracted.posts > 0

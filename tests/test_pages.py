@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleamart.functions import html_fields
 from fleamart.operators import pages as ops
+from fleamart.operators import registry
 from fleamart.plans import acquisition as acq
 
 SEARCH_PAGE = """<html><head><style>.x{}</style></head><body><main><div class="w-full text"><ul class="grid gap-2">
@@ -151,3 +152,28 @@ def test_sell_times_and_price_drops_match_per_fetch_rows(spark, sf001):
                 want_drops.add((n, t, before, now))
     got_drops = {(r.num, r.fetched_at, r.previous_price, r.price) for r in acq.price_drops(spark, sf001).collect()}
     assert got_drops == want_drops and want_drops
+
+
+def test_unknown_declarations_are_skipped():
+    for odd in ("<![bad x]>", "<![if IE]>", "<![endif]>", "<![x", "<![CDATA[y]]>"):
+        page = LISTING_PAGE.replace("<footer>", odd + "<footer>")
+        assert html_fields.listing_fields(html_fields.parse(page), SITE)["article_text"] == "배터리 효율 87% & 깨끗\n거래희망지역\n역삼동"
+    links = html_fields.result_links(html_fields.parse(SEARCH_PAGE.replace("<main>", "<![bad x]><main>")))
+    assert [href for _, href in links][0] == "/product/101" and len(links) == 4
+
+
+def test_an_empty_header_block_has_no_lines(spark):
+    page = "<html><body><div><div><h1></h1></div></div><article>x</article></body></html>"
+    stored = spark.createDataFrame([(SITE + "/product/1", page, T0)], "url STRING, html STRING, fetched_at TIMESTAMP_NTZ")
+    row = ops.listing_columns(ops.listing_fetches(ops.parse_pages(stored))).first()
+    assert (row.has_h1, row.title, row.price_label, row.meta_line, row.reject_reason) == (True, None, None, None, "short_header")
+
+
+def test_band_yield_counts_pages_without_results(spark, tmp_path):
+    terms = spark.createDataFrame([("k", "x")], "keyword STRING, term STRING")
+    urls = [r.url for r in registry.search_frontier(terms).where("min_price < 1000000").orderBy("min_price", "page").collect()]
+    rows = [(urls[0], SEARCH_PAGE, T0), (urls[1], BLOCKED_PAGE, T0), (urls[125], BLOCKED_PAGE, T0)]
+    terms.write.parquet(str(tmp_path / "search_terms.parquet"))
+    spark.createDataFrame(rows, "url STRING, html STRING, fetched_at TIMESTAMP_NTZ").write.parquet(str(tmp_path / "stored_pages.parquet"))
+    found = {r.min_price: (r.pages, r.sightings, r.listings) for r in acq.harvest_band_yield(spark, str(tmp_path)).collect()}
+    assert found == {0: (2, 2, 2), 500_000: (1, 0, 0)} | {low: (0, 0, 0) for low in range(1_000_000, 3_000_000, 500_000)}

@@ -202,3 +202,16 @@ def test_fill_location(spark):
     df = spark.createDataFrame([(None,), ("",), (" ",), ("\n역삼동",)], "loc string")
     got = [r.f for r in df.select(text.fill_location(F.col("loc")).alias("f")).collect()]
     assert got == ["-", "-", " ", "\n역삼동"]
+
+
+def test_day_counts_up_to_the_end_of_time(spark):
+    rows = [("105000000일 전",), ("-105000000일 전",), ("2147483647일 전",), ("99999999999일 전",)]
+    as_of = F.lit(dt.datetime(2024, 6, 1, 1, 2, 3)).cast("timestamp_ntz")
+    found = spark.createDataFrame(rows, "token STRING").select("token", dates.resolve_relative_date(F.col("token"), as_of).cast("string").alias("date"))
+    assert [r.date for r in found.collect()] == ["-285456-03-07 01:02:03", "+289504-08-27 01:02:03", None, None]
+
+
+def test_the_longer_care_words_start_the_gap(spark):
+    rows = [("애케플" + "x" * 15 + "까지", True), ("애캐플" + "x" * 16 + "까지", False), ("애케" + "x" * 15 + "있", True), ("애케플\n까지", False)]
+    found = spark.createDataFrame(rows, "context STRING, care BOOLEAN").withColumn("got", text.has_care_plan(F.col("context")))
+    assert found.where("got != care").count() == 0
