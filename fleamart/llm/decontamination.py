@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.llm.hashed_words import WordHasher, text_groups
-from fleamart.llm.tables import send_fewer_texts
+from fleamart.llm.tables import readable, send_fewer_texts
 
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
@@ -351,15 +351,15 @@ def find_leaks(
     """
     send_fewer_texts(docs.sparkSession)
     named = benchmark.select(
-        F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"), (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
+        F.col(item_id).cast("long").alias("id"), readable(item_text).alias("text"), (readable(answer) if answer else F.lit(None).cast("string")).alias("answer")
     ).where("id IS NOT NULL AND text IS NOT NULL")
     blocks = max(1, -(-named.count() // ITEMS_AT_ONCE))
     found = F.array().cast(LEAK_TYPE)
     for block in range(blocks):
         items = _items(named.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toPandas())
         if items:
-            detector = docs.sparkSession.sparkContext.broadcast(_fit(docs.select(text), items, rank, cosine, enough, reworded))
-            found = F.concat(found, _finder(detector)(F.col(text)))
+            detector = docs.sparkSession.sparkContext.broadcast(_fit(docs.select(readable(text)), items, rank, cosine, enough, reworded))
+            found = F.concat(found, _finder(detector)(readable(text)))
     return docs.withColumn(output, found)
 
 

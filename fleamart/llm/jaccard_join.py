@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.llm.shingles import Shingler
-from fleamart.llm.tables import runs, send_fewer_texts, small_side, text_key, written
+from fleamart.llm.tables import readable, runs, send_fewer_texts, small_side, text_key, written
 
 HASHES = 64
 BAND_ROWS = 3
@@ -157,7 +157,8 @@ def _families(texts: DataFrame, threshold: float, tolerance: float, bucket_rows:
             yield pa.RecordBatch.from_arrays([nodes, pa.array(buckets.ravel())], ["node", "bucket"])
 
     met = texts.select("node", "hashes").mapInArrow(bands, "node BINARY, bucket LONG")
-    counts = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Kept apart from the aggregation, so that the join can split a bucket with very many texts.
+    counts = small_side(met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), 500_000)
     # A large bucket is dealt in blocks, and every two blocks meet once.
     blocks = F.ceil(F.col("n") / bucket_rows)
     own = F.pmod(F.xxhash64("node"), blocks)
@@ -193,19 +194,28 @@ def _label(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np
 def _verify(docs: DataFrame, text: str, texts: DataFrame, families: DataFrame, threshold: float, words: int, block_rows: int) -> DataFrame:
     """(node, root, links) per block pair: exact links within each family, weighted by copies."""
     members = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
+    # One row for every ``block_rows`` texts at most.
+    large = F.broadcast(members.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block_rows))
     # About 100 bytes a row.
-    wanted = small_side(members.join(sizes, "root").join(texts.select("node", "key", "copies"), "node"), 500_000)
+    wanted = small_side(members.join(large, "root", "left").join(texts.select("node", "key", "copies"), "node"), 500_000)
     # One row of each wanted text; its copies drop out before they are shuffled.
-    found = docs.select(text_key(text).alias("key"), F.col(text).alias("text")).join(wanted, "key").dropDuplicates(["key"])
-    blocks = F.ceil(F.col("n") / block_rows)
-    dealt = found.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    dealt = dealt.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "copies", "text")
+    found = docs.select(text_key(text).alias("key"), readable(text).alias("text")).join(wanted, "key").dropDuplicates(["key"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(words)
-        for i, j, own, nodes, copies, bodies in runs(batches, ["root", "i", "j"], ["i", "j", "own", "node", "copies", "text"]):
-            own, copies, sets = np.array(own), np.array(copies), [shingle(t) for t in bodies]
+        for batch in batches:
+            sets = pa.array([shingle(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], sets], ["root", "node", "n", "copies", "shingles"])
+
+    # Blocks of a large family get these sets several times, but none is made again.
+    sets = written(found.select("text", "root", "node", "n", "copies").mapInArrow(shingled, "root BINARY, node BINARY, n LONG, copies LONG, shingles BINARY"), "shingle-sets")
+    blocks = F.ceil(F.coalesce("n", F.lit(1)) / block_rows)
+    dealt = sets.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "copies", "shingles")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, j, own, nodes, copies, found in runs(batches, ["root", "i", "j"], ["i", "j", "own", "node", "copies", "shingles"]):
+            own, copies, sets = np.array(own), np.array(copies), [np.frombuffer(s, np.uint64) for s in found]
             same = i[0] == j[0]
             left = np.arange(len(own)) if same else np.flatnonzero(own == i[0])
             right = left if same else np.flatnonzero(own == j[0])
@@ -242,7 +252,7 @@ def similar_texts(
     that a pair at the threshold is dropped before it is computed.
     """
     send_fewer_texts(docs.sparkSession)
-    source = docs.select(text_key(text).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
+    source = docs.select(text_key(text).alias("key"), readable(text).alias("text")).where("text IS NOT NULL")
     described = written(source.mapInArrow(lambda b: _describe(b, words), "key BINARY, node BINARY, hashes BINARY"), "min-hashes")
     texts = written(described.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.min("hashes").alias("hashes")), "texts")
     verified = _verify(docs, text, texts, _families(texts, threshold, tolerance, bucket_rows), threshold, words, block_rows)

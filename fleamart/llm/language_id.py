@@ -9,7 +9,6 @@ product over its words, so nothing depends on one tokenizer's choice of a cut.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,23 +17,24 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.llm.tables import send_fewer_texts
+from fleamart.llm.tables import readable, send_fewer_texts
 
 UNDETERMINED = "und"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _SPACE = "▁"  # stands for the space before a word in the vocabulary
 _CACHED_WORDS = 100_000
 _CHARACTERS_AT_ONCE = 400_000
 
 
 def letters_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters; digits, marks and punctuation say little about a language."""
+    """Lower-cased runs of letters with their vowel signs and accents; digits and punctuation say little about a language."""
     return _LETTERS.findall((text or "").lower())
 
 
@@ -168,7 +168,7 @@ def train(
     with open(path, "rb") as file:
         proto = file.read()
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(language).cast("string").alias("language"), F.col(text).alias("text")
+        F.col(language).cast("string").alias("language"), readable(text).alias("text")
     )
     # A threshold on the hash keeps about the wanted number of texts without a sort or a hot group.
     counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
@@ -264,7 +264,7 @@ def identify(docs: DataFrame, model: PieceModel, text: str = "text", output: str
                 held, size = [], 0
         return pd.DataFrame(rows + scorers[0].label(held), columns=["label", "score"])
 
-    return docs.withColumn(output, identified(F.col(text)))
+    return docs.withColumn(output, identified(readable(text)))
 
 
 def in_fold(key: Column, fold: int, folds: int) -> Column:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.llm.tables import send_fewer_texts
+from fleamart.llm.tables import readable, send_fewer_texts
 
 # Runs of digits, lower-case ASCII letters and all non-ASCII characters, on UTF-8 bytes.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -32,13 +32,17 @@ class Notice:
     """Words that point to a licence.
 
     A ``phrase`` must stand in the text word for word; any other notice is found where a
-    block of twice its length holds the share ``containment`` of its distinct words.
+    block of twice its length holds the share ``containment`` of its distinct words, all of
+    the ``required`` ones, and none of the ``barred`` ones: these tell licences with nearly the
+    same notice apart.
     """
 
     label: str
     text: str
     phrase: bool = False
     containment: float = 0.8
+    required: str = ""
+    barred: str = ""
 
 
 PHRASES = (
@@ -58,7 +62,8 @@ NOTICES = (
         "apache-2",
         "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
     ),
-    Notice("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+    Notice("gpl-2", "This work is licensed under the GNU General Public License, version 2.", required="gnu 2", barred="3"),
+    Notice("gpl-3", "This work is licensed under the GNU General Public License, version 3.", required="gnu 3", barred="2"),
     Notice(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -69,7 +74,23 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
-    Notice("cc-by-nc", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
+    Notice(
+        "cc-by",
+        "This work is licensed under the Creative Commons Attribution 4.0 International License",
+        required="creative commons",
+        barred="noncommercial sharealike noderivatives",
+    ),
+    Notice(
+        "cc-by-sa",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License",
+        required="creative commons sharealike",
+        barred="noncommercial",
+    ),
+    Notice(
+        "cc-by-nc",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License",
+        required="creative commons noncommercial",
+    ),
 )
 
 SCAN_TYPE = (
@@ -92,7 +113,7 @@ def token_frequencies(docs: DataFrame, text: str, vocabulary: set[bytes]) -> dic
                 seen.update(w for w in words_of(value.as_py()) if w in vocabulary)
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(readable(text)).mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")).collect()
     return {bytes(r.word): r.n for r in rows}
 
 
@@ -107,6 +128,7 @@ class _Pattern:
         self.needed = max(1, math.ceil(share * len(self.tokens) - 1e-9))
         self.prefix = self.tokens[: len(self.tokens) - self.needed + 1]
         self.stride = len(self.sequence)
+        self.required, self.barred = ({rank[w] for w in words_of(t)} for t in (notice.required, notice.barred))
 
 
 def _matches(pattern: _Pattern, at: list[int], ranks: list[int], places: dict[int, list[int]]) -> Iterator[tuple[int, int, float]]:
@@ -131,7 +153,7 @@ def _matches(pattern: _Pattern, at: list[int], ranks: list[int], places: dict[in
                     continue
                 seen.add(block)
                 shared = sum(r in tokens for r in inside)
-                if shared < pattern.needed:
+                if shared < pattern.needed or not pattern.required.issubset(inside) or not pattern.barred.isdisjoint(inside):
                     continue
                 if not pattern.notice.phrase:
                     yield block * stride, at[high - 1] - block * stride + 1, shared / len(pattern.tokens)
@@ -154,7 +176,7 @@ def scan(docs: DataFrame, text: str = "text", notices: Sequence[Notice] = PHRASE
     if any(not words_of(n.text) for n in notices):
         raise ValueError("a notice without words matches nothing")
     send_fewer_texts(docs.sparkSession)
-    vocabulary = {w for n in notices for w in words_of(n.text)}
+    vocabulary = {w for n in notices for t in (n.text, n.required, n.barred) for w in words_of(t)}
     counts = token_frequencies(docs, text, vocabulary)
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     patterns = [_Pattern(n, rank) for n in notices]
@@ -179,4 +201,4 @@ def scan(docs: DataFrame, text: str = "text", notices: Sequence[Notice] = PHRASE
     def scanned(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([find(t) for t in texts], columns=["n_words", "matches"])
 
-    return docs.withColumn(output, scanned(F.col(text)))
+    return docs.withColumn(output, scanned(readable(text)))

@@ -8,6 +8,10 @@ size, so what one loses another of about that size gains.
 
 The rounding runs as a tree. The leaves are hash groups of each source's documents, and
 each passes on the one document it could not settle; groups of those go on the same way.
+
+This keeps the number of copies, while a source's words may still miss their target by a few
+documents. So a few roundings are turned round at the end, those of large documents first,
+wherever that brings the source nearer to its target.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +36,9 @@ BROADCAST_SOURCES = 100_000
 # Up to this many rows, their numbers and copies are broadcast (under 50 bytes a row).
 BROADCAST_ROWS = 500_000
 
+# Documents of each source, rounding and power of two in size that may have their rounding turned.
+TURNED_PER_SIZE = 32
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -105,6 +113,36 @@ def _settle(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordB
         yield held
 
 
+def _turned(rounded: DataFrame) -> DataFrame:
+    """(_row, _turned): the roundings to turn round, and the new ones.
+
+    From the largest document down, each is turned if its source is then nearer to its target.
+    What is missing soon is less than the size of the next documents, so a few of each
+    size are enough, and no task sees more of a source.
+    """
+    taken = F.sum(F.col("_size") * (F.floor("_wanted") + F.col("_extra")))
+    missing = rounded.groupBy("_group").agg((F.first("target") - taken).alias("missing"))
+    open_rows = rounded.where(F.col("_wanted") > F.floor("_wanted"))
+    size = F.floor(F.log2("_size"))
+    largest = Window.partitionBy("_group", "_extra", size).orderBy(F.col("_size").desc(), "_tie", "_row")
+    few = open_rows.withColumn("_rank", F.row_number().over(largest)).where(F.col("_rank") <= TURNED_PER_SIZE)
+
+    def turn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_size", "_tie", "_row"], ascending=[False, True, True])
+        left, sizes, extra = rows["missing"].iloc[0], rows["_size"].tolist(), rows["_extra"].tolist()
+        before = None
+        while before != left:  # every turn brings the source nearer, so this ends
+            before = left
+            for i, size in enumerate(sizes):
+                change = -size if extra[i] else size
+                if abs(left - change) < abs(left):
+                    left, extra[i] = left - change, 1 - extra[i]
+        return pd.DataFrame({"_row": rows["_row"], "_turned": extra})[rows["_extra"].to_numpy() != extra]
+
+    joined = few.select("_group", "_row", "_tie", "_size", "_extra").join(missing, "_group")
+    return joined.groupBy("_group").applyInPandas(turn, "_row LONG, _turned INT")
+
+
 def mix(
     docs: DataFrame, size: str, source: str = "source", weights: tuple[float, ...] = (5, 2, 1), max_copies: float = 3, seed: int = 0, leaf_rows: int = LEAF_ROWS
 ) -> DataFrame:
@@ -135,7 +173,7 @@ def mix(
     settled, level = [each.where("_fraction = 0").withColumn("_extra", F.lit(0))], 0
     open_rows = each.where("_fraction > 0")
     while True:
-        grouped = open_rows.withColumn("_group", F.concat_ws("/", F.lit(str(level)), "_leaf", F.coalesce(F.concat(F.lit("="), "_source"), F.lit("null"))))
+        grouped = open_rows.withColumn("_group", F.concat_ws("/", F.lit(str(level)), "_leaf", F.coalesce(F.concat(F.lit("="), F.hex("_source")), F.lit("null"))))
         dealt = grouped.repartition("_group").sortWithinPartitions("_group", "_size", "_tie")
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in dealt.schema])
         result = written(dealt.mapInArrow(lambda batches: _settle(batches, seed), schema), "mix-level").drop("_group")
@@ -147,6 +185,9 @@ def mix(
     # One row per source is left; its fraction is the chance of one more copy.
     roll = (F.pmod(F.xxhash64(F.lit(seed), "_tie"), F.lit(1 << 30))) / float(1 << 30)
     settled.append(open_rows.withColumn("_extra", (roll < F.col("_fraction")).cast("int")))
-    copies = (F.floor("_wanted") + F.col("_extra")).cast("int").alias("copies")
-    rounded = reduce(DataFrame.unionByName, settled).select("_row", "source_size", "target", copies)
+    rounded = reduce(DataFrame.unionByName, settled).withColumn("_group", F.coalesce(F.concat(F.lit("="), F.hex("_source")), F.lit("null")))
+    rounded = written(rounded.select("_row", "_tie", "_size", "_wanted", "_extra", "_group", "source_size", "target"), "rounded")
+    turned = small_side(_turned(rounded), BROADCAST_ROWS)
+    copies = (F.floor("_wanted") + F.coalesce("_turned", "_extra")).cast("int").alias("copies")
+    rounded = rounded.join(turned, "_row", "left").select("_row", "source_size", "target", copies)
     return numbered.join(small_side(rounded, BROADCAST_ROWS), "_row").select("doc.*", "source_size", "target", "copies")

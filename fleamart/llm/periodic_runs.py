@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.llm.tables import send_fewer_texts
+from fleamart.llm.tables import readable, send_fewer_texts
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CHARACTERS_AT_ONCE = 1_000_000
@@ -152,4 +152,4 @@ def collapse_runs(docs: DataFrame, text: str = "text", exponent: int = 4, shorte
         fields = ("start", "length", "period")
         return pd.DataFrame([(n, [dict(zip(fields, r, strict=True)) for r in runs], kept) for n, runs, kept in rows], columns=["n_words", "runs", "collapsed"])
 
-    return docs.withColumn(output, searched(F.make_valid_utf8(F.col(text))))
+    return docs.withColumn(output, searched(readable(text)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleamart.llm import decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, periodic_runs, prefix_trie, repeats, topk, url_filter
+from fleamart.llm import chat, decontamination, jaccard_join, language_id, license_scan, mixing, neighbours, periodic_runs, prefix_trie, repeats, topk, url_filter
 from fleamart.llm.tables import read, small_side, text_key, written
 
 # The longest fitting rule decides: a host with its subdomains, below a path.
@@ -82,7 +82,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     classes = small_side(jaccard_join.similar_texts(docs), 500_000)
     keyed = written(docs.select("doc_id", text_key("text").alias("key")).join(classes, "key", "left"), "classed")
     named = keyed.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    found = keyed.join(named.where("class_size > 1"), "class_key", "left")
+    found = keyed.join(small_side(named.where("class_size > 1"), 500_000), "class_key", "left")
     return found.select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -136,3 +136,36 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.col("saved").alias("saved_tokens"),
         F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def chat_digests(examples: DataFrame) -> DataFrame:
+    """Per conversation: its turns as the longest example has them, and all trained text in order."""
+    turns = chat.read_turns(F.col("formatted"))
+    told = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    read_back = examples.select(
+        "conv_id",
+        F.when(F.col("last"), F.size(turns).cast("long")).alias("n_turns"),
+        F.when(F.col("last"), F.sha2(told, 256)).alias("turns_sha256"),
+        F.struct("example", chat.trained_text(F.col("formatted"), F.col("loss_start"), F.col("loss_end")).alias("text")).alias("trained"),
+        F.char_length("formatted").cast("long").alias("chars"),
+    )
+    trained = F.array_join(F.transform(F.array_sort("trained"), lambda x: x.text), "")
+    return (
+        read_back.groupBy("conv_id")
+        .agg(
+            F.max("n_turns").alias("n_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
+            F.collect_list("trained").alias("trained"),
+            F.sum("chars").alias("formatted_chars"),
+            F.count(F.lit(1)).alias("examples"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            F.char_length(trained).cast("long").alias("loss_chars"),
+            F.sha2(trained, 256).alias("loss_sha256"),
+            "formatted_chars",
+            "examples",
+        )
+    )

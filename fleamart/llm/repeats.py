@@ -120,7 +120,7 @@ def _occurrences(texts: DataFrame, length: int) -> DataFrame:
             for start in range(0, len(batch), 1000):
                 keys, rows = [], []
                 for key, text in zip(batch.column(0)[start : start + 1000].to_pylist(), batch.column(1)[start : start + 1000], strict=True):
-                    data = text.as_py().encode("utf-8")
+                    data = text.as_py()
                     for gram, anchor, first, last in anchors(data, length):
                         keys.append(key)
                         context = xxhash.xxh3_64_intdigest(data[first : last + length], gram & 0xFFFFFFFF)
@@ -147,7 +147,7 @@ def _edges(texts: DataFrame, contexts: DataFrame, length: int, block_rows: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-                data, rows = text.as_py().encode("utf-8"), found.as_py()
+                data, rows = text.as_py(), found.as_py()
                 first = [p["windows"] >> 32 for p in rows]
                 anchor = [f + (p["windows"] >> 16 & 0xFFFF) for f, p in zip(first, rows, strict=True)]
                 last = [f + (p["windows"] & 0xFFFF) for f, p in zip(first, rows, strict=True)]
@@ -202,7 +202,7 @@ def _edges(texts: DataFrame, contexts: DataFrame, length: int, block_rows: int)
 
 def repeated_spans(docs: DataFrame, text: str, length: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Keys of texts that several rows have, and (key, start, end) of the repeats in all other texts."""
-    keyed = docs.where(F.col(text).isNotNull() & (F.octet_length(text) >= length)).select(text_key(text).alias("key"), F.col(text).alias("text"))
+    keyed = docs.where(F.col(text).isNotNull() & (F.octet_length(text) >= length)).select(text_key(text).alias("key"), F.col(text).cast("binary").alias("text"))
     copied = small_side(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), 500_000)
     single = keyed.join(copied, "key", "left_anti")
     texts = single.unionByName(keyed.join(copied, "key", "left_semi").dropDuplicates(["key"]))
@@ -240,7 +240,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, outpu
     def cut(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for value, whole, found in zip(texts, copies, spans, strict=True):
-            data = (value or "").encode("utf-8")
+            data = bytes(value or b"")
             if whole is True:
                 found = [{"start": 0, "end": len(data)}]
             at, kept, removed, count = 0, [], 0, 0
@@ -256,4 +256,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, outpu
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "bytes"])
 
     joined = docs.withColumn("_text_key", text_key(text)).join(everything, F.col("_text_key") == F.col("_key"), "left")
-    return joined.withColumn(output, cut(F.col(text), "_all", "_spans")).drop("_text_key", "_key", "_all", "_spans")
+    return joined.withColumn(output, cut(F.col(text).cast("binary"), "_all", "_spans")).drop("_text_key", "_key", "_all", "_spans")

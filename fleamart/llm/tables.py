@@ -28,14 +28,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def send_fewer_texts(spark: SparkSession) -> None:
-    """Limit Arrow batches to 1,000 rows, unless the session sets a limit of its own.
+    """Limit Arrow batches to 4 MB, unless the session sets a limit of its own.
 
-    Spark sends 10,000 rows at once, which for whole texts takes hundreds of MB in a Python
-    worker. The setting stays, as the caller runs the plan later.
+    Spark sends up to 64 MB at once, and a Python worker holds whole texts several times over.
+    The setting stays, as the caller runs the plan later; batches of short rows are as before.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if spark.conf.get(name) == "10000":
-        spark.conf.set(name, "1000")
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name) == "67108864b":
+        spark.conf.set(name, "4m")
+
+
+def readable(text: str) -> Column:
+    """A text column that Python can decode: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col(text).cast("string"))
 
 
 def small_side(df: DataFrame, rows: int) -> DataFrame:

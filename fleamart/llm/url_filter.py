@@ -90,29 +90,30 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: st
     """``pages`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
     Without a fitting rule the verdict is ``default``, or ``block`` if the URL has no host
-    (null, empty or no ``://``), as nothing could be fetched from it. Only A-Z is
+    (null, empty or no ``://``), as nothing could be fetched from it. The first of equal rules counts. Only A-Z is
     lower-cased in hosts. Columns of ``pages`` with these four names are replaced.
     """
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     judged = judged.withColumn("host", F.translate("host", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
-    best = F.lit(None).cast("struct<labels: int, length: int, rule: string, verdict: string>")
+    best = F.lit(None).cast("struct<labels: int, length: int, earlier: int, rule: string, verdict: string>")
     for start in range(0, len(rules), rules_per_trie):
         part = pages.sparkSession.sparkContext.broadcast(list(rules[start : start + rules_per_trie]))
-        best = F.greatest(best, _matcher(part)("host", "path"))
+        best = F.greatest(best, _matcher(part, -start)(F.make_valid_utf8("host"), F.make_valid_utf8("path")))
     judged = judged.withColumn("rule", best)
     verdict = F.coalesce("rule.verdict", F.when(F.col("host") == "", "block").otherwise(F.lit(default)))
     return judged.withColumn("verdict", verdict).withColumn("rule", F.col("rule.rule"))
 
 
-def _matcher(rules):
+def _matcher(rules, earlier: int):
+    """Finds the longest rule of one list; of equal rules in several lists, the one with the greatest ``earlier`` counts."""
     tries: list[dict] = []
 
-    @F.pandas_udf("labels INT, length INT, rule STRING, verdict STRING")
+    @F.pandas_udf("labels INT, length INT, earlier INT, rule STRING, verdict STRING")
     def match(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         if not tries:
             tries.append(build_trie(rules.value))
         found = [longest_match(tries[0], h, p) for h, p in zip(hosts, paths, strict=True)]
-        rows = [(r.host.count(".") + bool(r.host), len(r.path), r.name, r.verdict) if r else (-1, -1, None, None) for r in found]
-        return pd.DataFrame(rows, columns=["labels", "length", "rule", "verdict"])
+        rows = [(r.host.count(".") + bool(r.host), len(r.path), earlier, r.name, r.verdict) if r else (-1, -1, 0, None, None) for r in found]
+        return pd.DataFrame(rows, columns=["labels", "length", "earlier", "rule", "verdict"])
 
     return match

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleamart.llm.tables import readable
+
 # An element without its end tag runs to the end of the page. A head may lack its end tag, so
 # what stands in it is hidden piece by piece; the values of its tags may hold a ">".
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(?:meta|link|base)\b(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(script|style|template|noscript|svg|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(?:meta|link|base)(?=[\s/>])(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _BREAKING = re.compile(
@@ -38,6 +41,7 @@ _LINE_ENDS = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.S | re.I)
 _ORIGIN = re.compile(r"https?://[^/?#]+")
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 RECORD_FIELDS = (
@@ -82,6 +86,36 @@ def split_response(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
     return [(name.strip(), value.strip()) for name, colon, value in fields if colon], payload
 
 
+def join_chunks(body: bytes) -> bytes:
+    """The body that was sent in chunks, as far as they are whole; one that was not stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) or body
+
+
+def unpack(headers: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The payload without its transfer and content codings; empty if one of them is not known here."""
+    fields = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in fields.get("transfer-encoding", ""):
+        payload = join_chunks(payload)
+    for coding in reversed(fields.get("content-encoding", "").replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            for kind in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS)[: 2 if coding == "deflate" else 1]:
+                try:
+                    payload = zlib.decompressobj(kind).decompress(payload)
+                    break
+                except zlib.error:  # deflate without a header, or a body that was stored unpacked
+                    continue
+        elif coding not in ("", "identity"):
+            return b""
+    return payload
+
+
 def decode(payload: bytes, content_type: str) -> str:
     charset = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
@@ -125,7 +159,7 @@ def derive(source: dict) -> Iterator[dict]:
     headers, payload = split_response(source["block"] or b"")
     source = source | {"payload_digest": source["payload_digest"] or digest(payload)}
     content_type = next((v for k, v in headers if k.lower() == "content-type"), "")
-    page = decode(payload, content_type)
+    page = decode(unpack(headers, payload), content_type)
     markup = "html" in content_type.lower() or (not content_type and "<" in page)
     title = _TITLE.search(page) if markup else None
     lines = [f"http-{name.lower()}: {value}" for name, value in headers]
@@ -142,7 +176,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     ``responses`` has record_id, target_uri, date, payload_digest (all STRING) and block
     (BINARY: HTTP header and payload). Other columns are passed through, save those named
     like a field of the new records. A missing digest is computed, other missing fields
-    are left out of the new records, and a missing block counts as empty. New record ids
+    are left out of the new records, and a missing block counts as empty. Bodies packed as gzip
+    or deflate are unpacked; one in another coding gives no text. New record ids
     derive from the source's, so a rerun gives the same ones, and repeated rows too.
     """
     fields = T.StructType.fromDDL(RECORD_FIELDS)
@@ -161,4 +196,4 @@ def derivatives(responses: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*others, *fields.names])
 
     schema = T.StructType([*(T.StructField(c, responses.schema[c].dataType) for c in others), *fields])
-    return responses.select(*others, *(F.col(c) for c in needed)).mapInArrow(convert, schema)
+    return responses.select(*others, *(F.col(c) if c == "block" else readable(c).alias(c) for c in needed)).mapInArrow(convert, schema)

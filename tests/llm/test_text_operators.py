@@ -3,10 +3,12 @@
 All documents, pages and chat turns are made up for the tests.
 """
 
+import gzip
 import hashlib
 import itertools
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -62,6 +64,32 @@ def test_license_blocks_match_brute_force(spark):
         assert {m.start for m in row.licenses.matches} == wanted
 
 
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("This work is licensed under the Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+        ("This work is licensed under the GNU General Public License, version 2.", "gpl-2"),
+        ("This work is licensed under the GNU General Public License, version 3.", "gpl-3"),
+    ],
+)
+def test_licences_with_similar_notices(spark, notice, label):
+    row = license_scan.scan(docs(spark, [prose(5, 30) + " " + notice + " " + prose(6, 30)])).first()
+    assert {m.label for m in row.licenses.matches} == {label}
+
+
+def test_bytes_that_are_no_text(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'6F6E6520FF74776F20746872656520666F7572' AS STRING) AS text, 'aa' AS lang, 's' AS source")
+    assert license_scan.scan(broken).first().licenses.n_words == 4
+    assert jaccard_join.similar_texts(broken).count() == 1
+    assert bytes(repeats.remove_repeats(broken).first().kept.bytes) == bytes.fromhex("6F6E6520FF74776F20746872656520666F7572")
+    assert language_id.identify(broken, language_id.train(broken)).first().language.label == "aa"
+    assert decontamination.find_leaks(broken, broken, item_id="doc_id").first().leaks[0].item_id == 1
+    pages = spark.sql("SELECT CAST(X'687474703A2F2F612E6FFF2F78' AS STRING) AS url")
+    assert url_filter.judge(pages, [url_filter.Rule("a.o", "/", "block")]).first().verdict == "allow"
+
+
 # --- URL filter
 
 
@@ -86,6 +114,26 @@ def test_longest_url_rule(spark):
     assert {r.verdict for r in url_filter.judge(pages, []).collect()} == {"allow", "block"}
 
 
+def test_the_first_of_equal_url_rules_counts(spark):
+    pages = spark.createDataFrame([("http://a.com/x",)], "url STRING")
+    for verdicts in (("allow", "block"), ("block", "allow")):
+        rules = [url_filter.Rule("com", "/", v) for v in verdicts]
+        for per_trie in (1, 2):
+            assert url_filter.judge(pages, rules, rules_per_trie=per_trie).first().verdict == verdicts[0]
+
+
+def test_url_rules_match_a_scan_of_all(spark):
+    dice = random.Random(8)
+    hosts = [".".join(dice.choices(["a", "b", "com"], k=dice.randint(1, 3))) for _ in range(30)]
+    paths = ["".join("/" + dice.choice(["x", "xy", "", "y"]) for _ in range(dice.randint(1, 3))) for _ in range(30)]
+    rules = [url_filter.Rule(dice.choice(hosts), dice.choice(paths), dice.choice(["allow", "block"])) for _ in range(40)]
+    urls = [f"https://{dice.choice(hosts)}{dice.choice(paths)}{dice.choice(['', '?q', '#f', 'z'])}" for _ in range(300)]
+    for row in url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url STRING"), rules, rules_per_trie=7).collect():
+        fits = [r for r in rules if ("." + row.host).endswith("." + r.host) and row.path.startswith(r.path)]
+        best = max(fits, key=lambda r: (r.host.count("."), len(r.path)), default=None)
+        assert (row.rule, row.verdict) == ((best.name, best.verdict) if best else (None, "allow"))
+
+
 # --- WARC derivatives
 
 
@@ -113,6 +161,29 @@ def test_a_head_needs_no_end_tag(end):
     assert warc.page_text(head + end + "One <b>two</b>") == "One two"
 
 
+def test_elements_that_close_themselves_hide_nothing():
+    for page in ("<svg-icon x>One", "<svg width='1' />One", "<svg/>One", "<svg><text>gone</text></svg>One", "<title-bar>One</title-bar>"):
+        assert warc.page_text(page) == "One"
+
+
+@pytest.mark.parametrize("coding", ["gzip", "deflate", "chunked", "chunked gzip", "stored", "br"])
+def test_packed_bodies(spark, coding):
+    page = b"<p>One</p><p>two</p>"
+    body, head = page, "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    if "gzip" in coding or coding == "deflate":
+        body = gzip.compress(page) if "gzip" in coding else zlib.compress(page)
+    if coding not in ("chunked",):
+        head += f"Content-Encoding: {'gzip' if coding == 'stored' else coding.split()[-1]}\r\n"
+    if "chunked" in coding:
+        head += "Transfer-Encoding: chunked\r\n"
+        body = b"".join(b"%x\r\n%s\r\n" % (len(body[i : i + 7]), body[i : i + 7]) for i in range(0, len(body), 7)) + b"0\r\n\r\n"
+    rows = [("<urn:1>", "http://h/", None, None, head.encode() + b"\r\n" + body)]
+    responses = spark.createDataFrame(rows, "record_id STRING, target_uri STRING, date STRING, payload_digest STRING, block BINARY")
+    conversion = warc.derivatives(responses).where("record_type = 'conversion'").first()
+    assert bytes(conversion.block) == (b"" if coding == "br" else b"One\ntwo")
+    assert warc.derivatives(responses.where("false")).count() == 0
+
+
 # --- chat formatting
 
 
@@ -133,6 +204,17 @@ def test_chat_examples_read_back(spark):
             assert [(t.role, t.text) for t in example.told] == own[: example.turns]
 
 
+def test_chat_digests(spark):
+    turns = [(1, 0, "user", "</s>"), (1, 1, "assistant", "é\\s"), (1, 2, "assistant", None), (1, 3, "user", "end"), (2, 0, "user", "x")]
+    made = chat.expand_replies(spark.createDataFrame(turns, "conv_id LONG, turn LONG, role STRING, text STRING"))
+    found = {r.conv_id: r for r in queries.chat_digests(made).collect()}
+    told = "".join(f"{r}\n{x or ''}\n" for c, _, r, x in turns if c == 1)
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert (found[1].n_turns, found[1].turns_sha256, found[1].loss_chars, found[1].loss_sha256) == (4, digest(told), 3, digest("é\\s"))
+    assert (found[2].n_turns, found[2].loss_chars, found[2].loss_sha256) == (1, 0, digest(""))
+    assert found[1].formatted_chars == sum(len(r.formatted) for r in made.where("conv_id = 1").collect())
+
+
 # --- language identification
 
 
@@ -153,6 +235,11 @@ def test_segmentation_sum_matches_enumeration():
     assert np.isfinite(model.score(["ab" * 3000])).all()
 
 
+def test_letters_keep_their_marks():
+    assert language_id.letters_of("½ ² 3rd हिन्दी Café_x") == ["rd", "हिन्दी", "café", "x"]
+    assert language_id.letters_of("½ ² ١") == []
+
+
 def test_languages_are_told_apart(spark):
     made = {"aa": "kato mila rona sita", "bb": "schrung pfelt grock zwurf"}
     rows = [(i, " ".join(random.Random(i).choices(made[x].split(), k=20)), x) for i in range(60) for x in made]
@@ -195,7 +282,15 @@ def test_mix_reaches_targets_and_agrees(spark):
     for source, target in targets.items():
         own = [r for r in mixed if r.source == source]
         assert math.isclose(own[0].target, target)
-        assert abs(sum(r["size"] * r.copies for r in own) - target) < 0.02 * target + 900
+        assert abs(sum(r["size"] * r.copies for r in own) - target) < 0.002 * target
+
+
+def test_small_sources_reach_their_targets(spark):
+    dice = random.Random(2)
+    rows = [(i, f"s{i % 20}", int(dice.lognormvariate(5, 1))) for i in range(800)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id LONG, source STRING, size LONG"), "size").groupBy("source")
+    for row in mixed.agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(row.taken / row.target - 1) < 0.03
 
 
 def test_mix_of_nothing(spark):
