@@ -16,6 +16,11 @@ from fleamart.llm.tables import read, small_side, text_key, written
 LEAST_CERTAINTY = 0.5
 
 
+def with_text(docs: DataFrame) -> DataFrame:
+    """Each document as a whole in ``row``, beside its ``text``, so that its columns clash with no others."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters, or torn between languages, go.
 
@@ -24,36 +29,35 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = language_id.identify(docs, model, output="_language")
-    kept = (F.col("_language.label") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_CERTAINTY)
-    return named.where(kept).select(docs.columns)
+    named = language_id.identify(with_text(docs), model)
+    kept = (F.col("language.label") != language_id.UNDETERMINED) & (F.col("language.score") >= LEAST_CERTAINTY)
+    return named.where(kept).select("row.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-copy class; texts without words stay."""
-    classes = small_side(jaccard_join.similar_texts(docs).select(F.col("key").alias("_key"), "class_key"), 500_000)
-    keyed = docs.withColumn("_text_key", text_key("text")).join(classes, F.col("_text_key") == F.col("_key"), "left")
-    row = F.struct(*(F.col(c) for c in docs.columns))
-    first = keyed.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min_by(row, F.struct("doc_id", "_text_key")).alias("row"))
-    return first.select("row.*").unionByName(keyed.where("class_key IS NULL").select(docs.columns))
+    classes = small_side(jaccard_join.similar_texts(docs).select("key", "class_key"), 500_000)
+    keyed = with_text(docs).withColumn("key", text_key("text")).join(classes, "key", "left")
+    first = keyed.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min_by("row", F.struct("row.doc_id", "key")).alias("row"))
+    return first.select("row.*").unionByName(keyed.where("class_key IS NULL").select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that occur elsewhere too; documents with nothing left go."""
-    cleaned = repeats.remove_repeats(docs, output="_kept")
+    cleaned = repeats.remove_repeats(with_text(docs))
     # A cut can part a character of several bytes; what is left of it is dropped.
-    text = F.replace(F.make_valid_utf8(F.col("_kept.bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = cleaned.withColumn("text", F.when(F.col("_kept.n_removed") > 0, text).otherwise(F.col("text")))
+    text = F.replace(F.make_valid_utf8(F.col("kept.bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    changed = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("_kept.n_removed") > 0, length).otherwise(F.col("n_chars")))
-    return changed.where((F.col("_kept.n_removed") == 0) | (F.trim("text") != "")).select(docs.columns)
+        changed = changed.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    left = cleaned.withColumn("row", F.when(F.col("kept.n_removed") > 0, changed).otherwise(F.col("row")))
+    return left.where((F.col("kept.n_removed") == 0) | (F.trim("row.text") != "")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"), output="_leaks")
-    return found.where(F.size("_leaks") == 0).select(docs.columns)
+    found = decontamination.find_leaks(with_text(docs), read(spark, sf_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
