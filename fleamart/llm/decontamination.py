@@ -5,11 +5,11 @@ a latent space, the leading right singular vectors of all the corpus' passages.
 from a randomised decomposition that reads the corpus once: each task sums A'(A R) for its
 passages A and a fixed random R, and the small sums are all that is brought together.
 
-Passages near an item by cosine are compared with it word by word, and so are those that
-hold enough of its distinct words: a fixed rank gives rare words less weight as the
-vocabulary grows, so the words around a copy can hide it from the cosine. A longest common
-subsequence of most of the item's words is a leak; with fewer words in common, the
-passage must also contain the item's answer.
+Two kinds of passages are compared with an item word by word. Those that hold enough of its
+distinct words may be copies: a longest common subsequence of most of the item's words is a
+leak, and with somewhat fewer the passage must also contain the item's answer. Those near it
+in the latent space may be paraphrases, as words that occur in the same surroundings lie
+close together there: with the answer, a small part of the item's words is enough.
 """
 
 from __future__ import annotations
@@ -237,10 +237,10 @@ class Detector:
     ``seen`` has the number of passages with each word.
     """
 
-    def __init__(self, items: list[Item], vocabulary: Vocabulary, latent: np.ndarray, seen: np.ndarray, cosine: float, enough: float, reworded: float):
+    def __init__(self, items: list[Item], vocabulary: Vocabulary, latent: np.ndarray, seen: np.ndarray, cosine: float, enough: float, reworded: float, paraphrased: float):
         self.items, self.vocabulary, self.latent = items, vocabulary, latent.astype(np.float32)
         self.telling, self.places = latent.any(axis=1), [word_places(item.words.tolist()) for item in items]
-        self.cosine, self.enough, self.reworded = cosine, enough, reworded
+        self.cosine, self.enough, self.reworded, self.paraphrased = cosine, enough, reworded, paraphrased
         self.groups: dict[int, list[int]] = defaultdict(list)
         for i, item in enumerate(items):
             self.groups[max(SHORTEST, 1 << (len(item.words) - 1).bit_length())].append(i)
@@ -293,26 +293,29 @@ class Detector:
             stops = np.minimum(begins + 2 * length, ends[numbers])
             for passage, i, number, start, begin, stop in zip(*(x.tolist() for x in (passages, likely, numbers, starts, begins, stops)), strict=True):
                 inside = hashes[begin:stop]
-                found = self._compare(group[i], inside)
+                found = self._compare(group[i], inside, self.paraphrased if near[passage, i] >= self.cosine else self.reworded)
                 if found and found["common"] > best[number].get(group[i], {"common": 0})["common"]:
                     best[number][group[i]] = found | {"start": start, "words": len(inside), "cosine": float(near[passage, i])}
         return [list(b.values()) for b in best]
 
-    def _compare(self, index: int, passage: np.ndarray) -> dict | None:
+    def _compare(self, index: int, passage: np.ndarray, least: float) -> dict | None:
+        """What an item and a passage have in common, if it is ``least`` with the answer, or ``enough``."""
         item = self.items[index]
         words, places = passage.tolist(), self.places[index]
         # Distinct shared words can only stand for the places that they fill in the item.
-        if sum(places[w].bit_count() for w in places.keys() & set(words)) < self.reworded * len(item.words):
+        if sum(places[w].bit_count() for w in places.keys() & set(words)) < least * len(item.words):
             return None
+        starts = np.flatnonzero(passage[: len(passage) - len(item.answer) + 1] == item.answer[0]) if len(passage) >= len(item.answer) else []
+        answer = any((passage[p : p + len(item.answer)] == item.answer).all() for p in starts)
+        if not answer and least < self.reworded:
+            least = self.enough
         common = common_subsequence(places, len(item.words), words) / len(item.words)
-        if common < self.reworded:
+        if common < least:
             return None
-        places = np.flatnonzero(passage[: len(passage) - len(item.answer) + 1] == item.answer[0]) if len(passage) >= len(item.answer) else []
-        answer = any((passage[p : p + len(item.answer)] == item.answer).all() for p in places)
         return {"item_id": item.id, "common": common, "answer": answer} if common >= self.enough or answer else None
 
 
-def _fit(texts: DataFrame, items: list[Item], rank: int, cosine: float, enough: float, reworded: float) -> Detector:
+def _fit(texts: DataFrame, items: list[Item], rank: int, **shares: float) -> Detector:
     vocabulary = Vocabulary(np.concatenate([item.words for item in items]))
     passages, counts = _passage_counts(texts, vocabulary)
     telling = counts <= COMMON * passages
@@ -323,7 +326,7 @@ def _fit(texts: DataFrame, items: list[Item], rank: int, cosine: float, enough:
     weights = np.where(telling, np.log((1 + passages) / (1 + counts)) + 0.01, 0.0)
     random = np.random.default_rng(7).standard_normal((len(weights), min(len(weights), rank + OVERSAMPLING)))
     latent = singular_vectors(_sketch(texts, vocabulary, weights, random), random, rank)
-    return Detector(items, vocabulary, latent * weights[:, None], counts, cosine, enough, reworded)
+    return Detector(items, vocabulary, latent * weights[:, None], counts, **shares)
 
 
 def find_leaks(
@@ -334,17 +337,18 @@ def find_leaks(
     item_text: str = "text",
     answer: str | None = None,
     rank: int = RANK,
-    cosine: float = 0.35,
+    cosine: float = 0.5,
     enough: float = 0.8,
     reworded: float = 0.6,
+    paraphrased: float = 0.3,
     output: str = "leaks",
 ) -> DataFrame:
     """``docs`` with an array column ``output`` of the benchmark items that each text contains.
 
     An item is contained where a common subsequence of it and a passage has the share
     ``enough`` of its words, or ``reworded`` if its answer stands in the passage word for
-    word. Passages are compared with an item if their cosine with it is at least ``cosine``,
-    or if they hold the share ``reworded`` of its words in any order. Each item is listed once, with its best passage
+    word. Where the latent cosine of item and passage is ``cosine`` or more, the share
+    ``paraphrased`` and the answer are enough. Each item is listed once, with its best passage
     (first word, words), cosine and share. Null texts and texts or items without words
     match nothing; repeated items are each listed; a column named ``output`` is replaced.
     Large benchmarks are searched in blocks of ``ITEMS_AT_ONCE`` items.
@@ -355,10 +359,11 @@ def find_leaks(
     ).where("id IS NOT NULL AND text IS NOT NULL")
     blocks = max(1, -(-named.count() // ITEMS_AT_ONCE))
     found = F.array().cast(LEAK_TYPE)
+    shares = {"cosine": cosine, "enough": enough, "reworded": reworded, "paraphrased": paraphrased}
     for block in range(blocks):
         items = _items(named.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toPandas())
         if items:
-            detector = docs.sparkSession.sparkContext.broadcast(_fit(docs.select(readable(text)), items, rank, cosine, enough, reworded))
+            detector = docs.sparkSession.sparkContext.broadcast(_fit(docs.select(readable(text)), items, rank, **shares))
             found = F.concat(found, _finder(detector)(readable(text)))
     return docs.withColumn(output, found)
 

@@ -315,6 +315,21 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(frame.where("false"), frame, 5).count() == 0
 
 
+def test_clustered_vectors_are_compared_within_reach_only(spark):
+    dice = np.random.default_rng(3)
+    centres = dice.standard_normal((20, 8)) * 30
+    vectors = centres[np.arange(2000) % 20] + dice.standard_normal((2000, 8)) / 10
+    search = topk.Search(vectors[::50], np.arange(0, 2000, 50), np.full(40, -np.inf), 5)
+    search.visit(search.tree, topk.cover_tree(vectors), vectors, np.arange(2000))
+    assert search.compared < 0.25 * 40 * 2000
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(40), np.arange(0, 2000, 50)] = -np.inf
+    assert (search.ids == np.argsort(-scores, axis=1)[:, :5]).all()
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id LONG, embedding ARRAY<DOUBLE>")
+    found = topk.top_k(frame.where("vec_id % 50 = 0"), frame, 5, query_rows=3, data_rows=100).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {(50 * q, n + 1, int(i)) for q in range(40) for n, i in enumerate(search.ids[q])}
+
+
 def test_nearest_vectors_leave_out_those_that_are_not_finite(spark, tmp_path):
     rows = [(i, [float(i), 1.0]) for i in range(8)] + [(50, [float("inf"), 1.0]), (51, [float("inf"), 0.0]), (52, [float("nan"), 9.0]), (53, None)]
     spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>").write.parquet(str(tmp_path / "embeddings.parquet"))
@@ -440,3 +455,25 @@ def test_a_copy_that_begins_with_common_words_is_whole(spark):
     benchmark = spark.createDataFrame([(5, item)], "item_id LONG, text STRING")
     found = decontamination.find_leaks(docs(spark, texts), benchmark).collect()
     assert [(r.doc_id, x.item_id, x.common) for r in found for x in r.leaks] == [(0, 5, 1.0)]
+
+
+def test_paraphrases_are_found_in_the_latent_space(spark):
+    dice = random.Random(9)
+    subjects = [[a + b for a in WORDS[20 * i : 20 * i + 8] for b in WORDS[:5]] for i in range(12)]
+    answers = [prose(3000 + i, 10) for i in range(24)]
+
+    def told(subject, count=28):
+        return " ".join(dice.choices(subjects[subject], k=count))
+
+    benchmark = spark.createDataFrame([(i, told(i // 2) + ". " + answers[i] + ".") for i in range(24)], "item_id LONG, text STRING")
+    # The same subject in other words, with the answer; then the subject alone, and the answer among others.
+    reworded = [prose(i, 60) + " " + told(i // 2) + " " + answers[i] + " " + prose(50 + i, 60) for i in range(24)]
+    clean = [told(i % 12, 200) for i in range(100)] + [told((i // 2 + 1) % 12, 60) + " " + answers[i] + " " + told((i // 2 + 1) % 12, 60) for i in range(24)]
+    frame = docs(spark, reworded + clean)
+
+    def pairs(**options):
+        return {(r.doc_id, x.item_id) for r in decontamination.find_leaks(frame, benchmark, **options).collect() for x in r.leaks}
+
+    found, planted = pairs(), {(i, i) for i in range(24)}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+    assert len(pairs(cosine=2)) <= 0.2 * len(planted)
