@@ -58,11 +58,12 @@ def expand_replies(
     ``example`` counts from 0, and ``last`` marks a conversation's longest example.
 
     Turns are ordered by number, null first; equal numbers by role and text, and repeated
-    rows stay. Null roles and texts are empty. Rows without a conversation id form one
-    conversation. Other columns are left out.
+    rows stay. Null roles and texts are empty. Rows without a conversation id
+    and other columns are left out.
     """
     ordered = (
-        turns.select(
+        turns.where(F.col(conversation).isNotNull())
+        .select(
             F.col(conversation).alias("conversation"),
             F.struct(
                 F.col(turn).alias("turn"),

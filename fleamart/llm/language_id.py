@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleamart.llm.tables import readable, send_fewer_texts
+from fleamart.llm.tables import readable, send_fewer_texts, small_side
 
 UNDETERMINED = "und"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -174,7 +174,7 @@ def train(
     counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
     share = F.lit(float(texts_per_language)) / F.col("texts")
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.join(F.broadcast(counts), "language").where(hashed < share).select("language", "text")
+    chosen = labelled.join(small_side(counts, 100_000), "language").where(hashed < share).select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=proto)

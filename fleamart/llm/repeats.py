@@ -142,7 +142,7 @@ def _last() -> Column:
 def _edges(texts: DataFrame, contexts: DataFrame, length: int, block_rows: int) -> DataFrame:
     """(key, start, end) of the repeats in contexts that share an anchor with a different context."""
     places = contexts.groupBy("one.key").agg(F.collect_list(F.struct("gram", "whole", "one.windows")).alias("places"))
-    with_text = texts.join(small_side(places, 20_000), "key")  # a text may have thousands of places
+    with_text = texts.join(small_side(places, 200_000, "places"), "key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +216,7 @@ def repeated_spans(docs: DataFrame, text: str, length: int, block_rows: int) ->
 
     contexts = shared.where("mixed").groupBy("gram", "context").agg((F.min(place) != F.max(place)).alias("whole"), F.min(F.struct("key", "windows")).alias("one"))
     contexts = written(contexts, "contexts")
-    known = shared.where("mixed").join(contexts.where("whole").select("gram", "context"), ["gram", "context"], "left_semi")
+    known = shared.where("mixed").join(small_side(contexts.where("whole").select("gram", "context"), 200_000), ["gram", "context"], "left_semi")
     settled = shared.where("NOT mixed").unionByName(known).select("key", _first().alias("start"), (_last() + length).alias("end"))
     return copied, settled.unionByName(_edges(texts, contexts, length, block_rows))
 
@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, outpu
     copied, spans = repeated_spans(docs, text, length, block_rows)
     lists = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     everything = copied.select("key", F.lit(True).alias("_all")).join(lists, "key", "full")
-    everything = small_side(everything.withColumnRenamed("key", "_key"), 200_000)
+    everything = small_side(everything.withColumnRenamed("key", "_key"), 500_000, "_spans")
 
     @F.pandas_udf("n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, bytes BINARY")
     def cut(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -43,10 +43,14 @@ def readable(text: str) -> Column:
     return F.make_valid_utf8(F.col(text).cast("string"))
 
 
-def small_side(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` on shared storage, marked for broadcast if it has at most ``rows`` rows."""
+def small_side(df: DataFrame, rows: int, lists: str | None = None) -> DataFrame:
+    """``df`` on shared storage, marked for broadcast if it has at most ``rows`` rows.
+
+    The entries of the array column ``lists`` count as rows too, as one row may hold many.
+    """
     kept = written(df, "join-side")
-    return F.broadcast(kept) if kept.count() <= rows else kept
+    size = F.count(F.lit(1)) + (F.coalesce(F.sum(F.size(lists)), F.lit(0)) if lists else 0)
+    return F.broadcast(kept) if kept.agg(size).first()[0] <= rows else kept
 
 
 def text_key(text: str) -> Column:
