@@ -19,7 +19,7 @@ are spread over many tasks; each pair of texts still meets exactly once per gram
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleamart.session import checkpoint_root, checkpointed, staged
@@ -52,30 +52,40 @@ def gram_sets(texts: DataFrame, col: str = "text", n: int = 3) -> DataFrame:
     )
 
 
+def numbered_sets(sets: DataFrame) -> DataFrame:
+    """``sets`` with a number in place of each gram, the rarest gram of all texts first.
+
+    Numbers take a third of the room of grams, and are sent for every pair that is compared.
+    """
+    exploded = sets.select("tid", "size", F.explode("grams").alias("gram"))
+    counts = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq")).withColumn("number", F.monotonically_increasing_id())
+    # Staged, so that numbers stay, and the rows of a very common gram can be split over tasks in the join.
+    numbered = exploded.join(staged(counts, "gram-counts"), "gram").groupBy("tid", "size")
+    ordered = numbered.agg(F.array_sort(F.collect_list(F.struct("freq", "number"))).alias("grams"))
+    return checkpointed(ordered.select("tid", "size", F.transform("grams", lambda g: g.number).alias("grams")))
+
+
 def similar_pairs(texts: DataFrame, threshold: float, col: str = "text", block_rows: int = 2048) -> DataFrame:
     """Pairs (tid_a < tid_b) of texts whose 3-gram Jaccard similarity is at least ``threshold``.
 
     ``texts`` has a unique ``tid`` and a text column of at least three characters.
     """
     checkpoint_root(texts.sparkSession)
-    sets = checkpointed(gram_sets(texts, col))
-    exploded = sets.select("tid", "size", F.explode("grams").alias("gram"))
-    # Staged, so that the rows of a very common gram can be split over tasks in the join.
-    freq = staged(exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq")), "gram-counts")
-    ranked = exploded.join(freq, "gram").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("tid").orderBy("freq", "gram"))
-    )
+    sets = numbered_sets(checkpointed(gram_sets(texts, col)))
     t = F.lit(threshold)
-    prefix_len = F.col("size") - F.ceil(F.col("size") * t - _EPS) + 1
-    prefix = ranked.where(F.col("rank") <= prefix_len).select("tid", "size", "gram", "rank")
-    load = prefix.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"))
-    blocked = prefix.join(load, "gram").withColumn("block", F.pmod(F.xxhash64("tid"), F.col("blocks")).cast("int"))
+    prefix_len = (F.col("size") - F.ceil(F.col("size") * t - _EPS) + 1).cast("int")
+    prefix = sets.select("tid", "size", F.posexplode(F.slice("grams", F.lit(1), prefix_len)).alias("rank", "gram"))
+    # There is at most one such gram for every ``block_rows`` prefix rows.
+    load = prefix.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > block_rows)
+    large = F.broadcast(load.select("gram", F.ceil(F.col("rows") / block_rows).cast("int").alias("split")))
+    blocked = prefix.join(large, "gram", "left").withColumn("blocks", F.coalesce("split", F.lit(1))).drop("split")
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("tid"), F.col("blocks")).cast("int"))
     pairs_of_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     a = blocked.withColumn("other", pairs_of_blocks).alias("a")
     b = blocked.withColumn("other", pairs_of_blocks).alias("b")
     sa_, sb_ = F.col("a.size"), F.col("b.size")
     needed = F.ceil(t / (1 + t) * (sa_ + sb_) - _EPS)
-    room = 1 + F.least(sa_ - F.col("a.rank"), sb_ - F.col("b.rank"))
+    room = F.least(sa_ - F.col("a.rank"), sb_ - F.col("b.rank"))
     candidates = (
         a.join(
             b,
