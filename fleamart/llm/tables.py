@@ -28,14 +28,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def send_fewer_texts(spark: SparkSession) -> None:
-    """Limit Arrow batches to 4 MB, unless the session sets a limit of its own.
+    """Limit Arrow batches to 1 MB, unless the session sets a limit of its own.
 
     Spark sends up to 64 MB at once, and a Python worker holds whole texts several times over.
     The setting stays, as the caller runs the plan later; batches of short rows are as before.
     """
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(name) == "67108864b":
-        spark.conf.set(name, "4m")
+        spark.conf.set(name, "1m")
 
 
 def readable(text: str) -> Column:
