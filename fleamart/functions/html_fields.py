@@ -10,6 +10,7 @@ empty lines dropped. An element left unclosed ends where its parent ends.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -25,6 +26,10 @@ VOID_TAGS = frozenset(
 )
 
 
+# A link to a seller's page; more digits than these are no 64-bit number, but for leading zeros.
+_STORE = re.compile(r"/store/(0*[0-9]{1,19})")
+
+
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -114,19 +119,24 @@ def absolute_url(page_url: str, src: str) -> str:
         return src
 
 
+def _result_items(root: Element) -> list[Element] | None:
+    main = root.find(lambda e: e.tag == "main")
+    box = main and main.find(lambda e: e.tag == "div" and e.attrs.get("class") == "w-full text")
+    grid = box and box.find(lambda e: e.tag == "ul" and "grid" in e.classes())
+    return None if grid is None else [e for e in grid.iter() if e.tag == "li"]
+
+
 def result_links(root: Element) -> list[tuple[int, str]] | None:
     """(position, href) of each result item with a link; None when the result list is missing.
 
     The list is the first ``ul`` with class ``grid`` in the first ``div`` whose class is
     exactly ``w-full text`` in the first ``main``. Positions count every ``li``.
     """
-    main = root.find(lambda e: e.tag == "main")
-    box = main and main.find(lambda e: e.tag == "div" and e.attrs.get("class") == "w-full text")
-    grid = box and box.find(lambda e: e.tag == "ul" and "grid" in e.classes())
-    if grid is None:
+    items = _result_items(root)
+    if items is None:
         return None
     links = []
-    for pos, item in enumerate(e for e in grid.iter() if e.tag == "li"):
+    for pos, item in enumerate(items):
         anchor = item.find(lambda e: e.tag == "a")
         href = anchor.attrs.get("href") if anchor is not None else None
         if href is not None:
@@ -134,6 +144,20 @@ def result_links(root: Element) -> list[tuple[int, str]] | None:
     return links
 
 
+def result_sellers(root: Element) -> list[tuple[str, int]]:
+    """(href, seller) of each result item whose first link has an address and that links to a seller's store.
+
+    The seller is the number of the item's first link that is ``/store/`` and a 64-bit number.
+    """
+    found = []
+    for item in _result_items(root) or ():
+        anchors = [e for e in item.iter() if e.tag == "a"]
+        numbers = [m[1] for a in anchors if (m := _STORE.fullmatch(a.attrs.get("href") or "")) and int(m[1]) < 2**63]
+        if numbers and anchors[0].attrs.get("href") is not None:
+            found.append((anchors[0].attrs["href"], int(numbers[0])))
+    return found
+
+
 def listing_fields(root: Element, page_url: str) -> dict:
     """Article text, header block text, image address and badge text of a listing page."""
     article = root.find(lambda e: e.tag == "article")

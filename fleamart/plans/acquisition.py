@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleamart.functions import casts
+from fleamart.operators import history, sellers
 from fleamart.operators import pages as ops
 from fleamart.operators import registry as reg_ops
 from fleamart.operators.registry import DEFAULT_SITE, Site
@@ -183,6 +184,35 @@ def price_drops(spark: SparkSession, folder: str) -> DataFrame:
     return drops.select("num", "fetched_at", "previous_price", "price")
 
 
+def accepted_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct fetch of a listing page that can become a post, with its listing number."""
+    rows = _listing_rows(spark, folder).where(F.col("reject_reason").isNull()).withColumn("num", ops.listing_num_of_url(F.col("url")))
+    # Also leaves out numbers with leading zeros, which are other pages.
+    return rows.where(F.col("url") == reg_ops.detail_url(F.col("num")))
+
+
+STATE_FIELDS = ["title", "context", "price", "location", "status", "img_url"]
+
+
+def listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that a listing's page has shown, with the period in which it was valid.
+
+    Shows when sellers cut prices, reword their text or take a sale back, without reading pages again.
+    """
+    periods = history.state_periods(accepted_fetches(spark, folder), "num", "fetched_at", STATE_FIELDS, F.to_date("fetched_at"))
+    return periods.select("num", "valid_from", "valid_to", F.col("rows").alias("fetches"), *STATE_FIELDS)
+
+
+def seller_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: listings, repeated texts, dealer wording and sales, to tell dealers from private sellers.
+
+    The latest page of each listing that can become a post tells its text and status.
+    """
+    pages = read_table(spark, folder, "stored_pages").where(F.col("url").contains(SEARCH_MARKER))
+    latest = ops.latest_fetch(accepted_fetches(spark, folder), "num", ["title", "context", "status"])
+    return sellers.seller_profiles(sellers.listing_sellers(pages), latest)
+
+
 def harvest_band_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per search keyword and price band: result pages stored, registry rows they give and
     distinct listing numbers, from the latest fetch of each frontier URL. Blocked and empty
