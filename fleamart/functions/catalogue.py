@@ -73,3 +73,8 @@ def classify_model(title: Column, family_name: str | Family = DEFAULT_FAMILY) ->
         cond = title.rlike(pattern)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.coalesce(expr.otherwise(F.lit(UNCLASSIFIED)), F.lit(UNCLASSIFIED))
+
+
+def models_in(title: Column) -> Column:
+    """The labels of all known families that a title matches, at most one for each family; empty for none."""
+    return F.array_remove(F.array(*[classify_model(title, known) for known in FAMILIES]), UNCLASSIFIED)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleamart.functions import casts
-from fleamart.operators import history, sellers
+from fleamart.operators import history, refetch, sellers, sketches
 from fleamart.operators import pages as ops
 from fleamart.operators import registry as reg_ops
 from fleamart.operators.registry import DEFAULT_SITE, Site
-from fleamart.session import checkpointed, staged
+from fleamart.session import checkpointed, fresh_work_dir, staged
 from fleamart.sources.tables import read_table
 
 POST_COLUMNS = ("id", *ops.POST_FIELDS)
@@ -229,3 +231,56 @@ def harvest_band_yield(spark: SparkSession, folder: str) -> DataFrame:
         F.count("num").alias("sightings"),
         F.count_distinct("num").alias("listings"),
     ).select("keyword", "min_price", (F.col("min_price") + (DEFAULT_SITE.band_width - 1)).alias("max_price"), "pages", "sightings", "listings")
+
+
+def listing_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored listings in the order to fetch them again: those whose price or status changes most often first."""
+    return refetch.refetch_priorities(accepted_fetches(spark, folder))
+
+
+def band_truncation(spark: SparkSession, folder: str) -> DataFrame:
+    """Search bands of full crawls whose last result page still shows listings that none of their other pages has.
+
+    Such a band has more results than a search can show, so it should be cut into narrower ones.
+    """
+    crawls = read_table(spark, folder, "search_crawls").where(F.col("url").contains(SEARCH_MARKER))
+    links = harvest_links(read_table(spark, folder, "search_terms"), ops.parse_pages(crawls))
+    on_last = F.col("page") == DEFAULT_SITE.pages
+    # One row for each listing of a band first, so that neither a long band nor a sponsored listing fills a task.
+    shown = links.groupBy("keyword", "min_price", "num").agg(F.max(on_last).alias("_last"), F.min(on_last).alias("_new"))
+    bands = shown.groupBy("keyword", "min_price").agg(
+        F.count_if("_last").alias("last_page_listings"), F.count_if("_new").alias("new_listings"), F.count(F.lit(1)).alias("band_listings")
+    )
+    max_price = (F.col("min_price") + (DEFAULT_SITE.band_width - 1)).alias("max_price")
+    return bands.where(F.col("new_listings") > 0).select("keyword", "min_price", max_price, "last_page_listings", "new_listings", "band_listings")
+
+
+def add_daily_sketches(spark: SparkSession, folder: str, store: str, first: dt.date | None = None, last: dt.date | None = None) -> None:
+    """Append to ``store`` a sketch of the listings that each keyword's search pages showed on each day.
+
+    Only pages fetched from ``first`` to ``last`` are read, so a daily run reads that day alone.
+    ``operators.sketches`` merges the stored sketches; a day that is added twice counts once.
+    """
+    found = None
+    for table in ("stored_pages", "search_crawls"):
+        pages = read_table(spark, folder, table).where(F.col("url").contains(SEARCH_MARKER))
+        if first:
+            pages = pages.where(F.col("fetched_at") >= F.lit(first).cast("timestamp_ntz"))
+        if last:
+            pages = pages.where(F.col("fetched_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        links = ops.parse_pages(pages).select("url", F.to_date("fetched_at").alias("day"), F.inline("links"))
+        found = links if found is None else found.unionByName(links)
+    numbers = found.select("url", "day", casts.parse_listing_num(F.col("href")).alias("num")).where(F.col("num").isNotNull())
+    frontier = reg_ops.search_frontier(read_table(spark, folder, "search_terms")).select("url", "keyword")
+    sketches.daily_sketches(numbers.join(frontier, "url"), "keyword", "day", "num").write.mode("append").parquet(store)
+
+
+def daily_listing_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword and day, about how many distinct listings its search pages showed on that day and in the 7 and 30 days up to it.
+
+    Counted from stored daily sketches, without reading pages again.
+    """
+    store = fresh_work_dir(spark, "daily-sketches")
+    add_daily_sketches(spark, folder, store)
+    daily = sketches.merged(spark.read.parquet(store), "keyword", "day")
+    return sketches.trailing_counts(daily, "keyword", "day", {"listings_1d": 1, "listings_7d": 7, "listings_30d": 30})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "search_terms": "keyword STRING, term STRING",
     "stored_pages": "url STRING, html STRING, fetched_at TIMESTAMP_NTZ",
+    "search_crawls": "url STRING, html STRING, fetched_at TIMESTAMP_NTZ",
     "url_registry": "id BIGINT, num BIGINT, site_name STRING, keyword STRING",
     "posts": (
         "id BIGINT, title STRING, context STRING, price BIGINT, upload_date TIMESTAMP_NTZ, "
