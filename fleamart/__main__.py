@@ -9,7 +9,7 @@
     python -m fleamart extract-posts --tables <folder> --posts <dir> --rejects <dir> [--resume]
     python -m fleamart extract-posts --tables <folder> --jdbc-url <url> --posts <table> --rejects <table>
     python -m fleamart merge --tables <folder> --current <dir> --out <dir>
-    python -m fleamart stream {posts,harvest,clean,hourly} --source <dir> --state <dir> [--tables <folder>]
+    python -m fleamart stream {posts,harvest,clean,hourly,alerts} --source <dir> --state <dir> [--tables <folder>]
 
 A stream run processes everything that arrived in ``--source`` since the last run
 recorded in ``--state`` (checkpoint and maintained table) and stops, so it can be
@@ -99,10 +99,11 @@ def main(argv: list[str] | None = None) -> int:
     merge.add_argument("--out", required=True)
 
     stream = sub.add_parser("stream", help="run a streaming job until it has caught up with its source")
-    stream.add_argument("job", choices=["posts", "harvest", "clean", "hourly"])
+    stream.add_argument("job", choices=["posts", "harvest", "clean", "hourly", "alerts"])
     stream.add_argument("--source", required=True, help="folder the page or export files arrive in")
     stream.add_argument("--state", required=True, help="folder for the checkpoint and the maintained table")
     stream.add_argument("--tables", help="folder with url_registry / search_terms")
+    stream.add_argument("--lateness", help="alerts: ignore pages that arrive later than this, such as '60 days', and drop their state")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fleamart-{args.command}").getOrCreate()
@@ -169,6 +170,11 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "clean":
             streaming.run_clean_listings(source, paths)
             print(f"listings={streaming.clean_table(spark, paths).count()}")
+        elif args.job == "alerts":
+            from fleamart.streaming import price_alerts
+
+            price_alerts.run_price_alerts(source, paths, lateness=args.lateness)
+            print(f"alerts={price_alerts.price_alerts(spark, paths).count()}")
         else:
             streaming.run_hourly_fetch_counts(source, paths)
             print(f"hours={streaming.hourly_fetch_counts(spark, paths).count()}")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fleamart.functions import casts, dates, html_fields
 from fleamart.functions import patterns as P
-from fleamart.operators.registry import DEFAULT_SITE, Site
+from fleamart.operators.registry import DEFAULT_SITE, Site, detail_url
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -167,6 +167,15 @@ def listing_num_of_url(url: Column, site: Site = DEFAULT_SITE) -> Column:
     return F.when(url.rlike(pattern), F.regexp_extract(url, pattern, 1).try_cast("long"))
 
 
+def accepted_listings(rows: DataFrame) -> DataFrame:
+    """Rows of ``listing_columns`` that can become a post, with their listing number ``num``.
+
+    Numbers with leading zeros are other pages and are left out.
+    """
+    accepted = rows.where(F.col("reject_reason").isNull()).withColumn("num", listing_num_of_url(F.col("url")))
+    return accepted.where(F.col("url") == detail_url(F.col("num")))
+
+
 def latest_fetch(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Per key, the fields of the row with the greatest fetched_at, and that fetched_at.
 

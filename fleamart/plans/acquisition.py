@@ -188,9 +188,7 @@ def price_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct fetch of a listing page that can become a post, with its listing number."""
-    rows = _listing_rows(spark, folder).where(F.col("reject_reason").isNull()).withColumn("num", ops.listing_num_of_url(F.col("url")))
-    # Also leaves out numbers with leading zeros, which are other pages.
-    return rows.where(F.col("url") == reg_ops.detail_url(F.col("num")))
+    return ops.accepted_listings(_listing_rows(spark, folder))
 
 
 STATE_FIELDS = ["title", "context", "price", "location", "status", "img_url"]
