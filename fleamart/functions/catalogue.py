@@ -54,6 +54,15 @@ FAMILIES: dict[str, Family] = {f.name: f for f in (IPHONE14, IPHONE13)}
 DEFAULT_FAMILY = "iPhone14"
 
 
+def successor(of: Family, old: str, new: str) -> Family:
+    """The same models one generation on: ``of`` with the number ``new`` in place of ``old`` in labels and rules."""
+    return Family(of.name.replace(old, new), tuple((label.replace(old, new), rule.replace(old, new)) for label, rule in of.rules))
+
+
+# Families of the listing catalogue, which also covers the generation that has no family of its own yet.
+CATALOGUE_FAMILIES = (IPHONE14, IPHONE13, successor(IPHONE14, "14", "15"))
+
+
 def family(name: str | Family) -> Family:
     """A family by name, or the caller's own as it is; unknown names raise ``ValueError`` listing the known ones."""
     if isinstance(name, Family):

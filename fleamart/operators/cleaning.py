@@ -74,6 +74,13 @@ def type_listing_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_posts(posts: DataFrame) -> DataFrame:
+    """Extracted posts in the columns and types of ``type_listing_columns``. Prices beyond INT become null."""
+    return posts.withColumns(
+        {"id": F.col("id").cast("string"), "upload_date": F.to_date("upload_date"), "price": F.col("price").try_cast("int")}
+    ).select(*LISTING_COLUMNS)
+
+
 def filter_listings(df: DataFrame, price_range: PriceRange = DEFAULT_PRICE_RANGE) -> DataFrame:
     """Keep dated, private posts priced in range (typed columns expected)."""
     return df.where(

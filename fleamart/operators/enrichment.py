@@ -6,6 +6,8 @@ catalogue and vocabularies become literal patterns in the plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,24 @@ def enrich_listings(df: DataFrame, family: str = catalogue.DEFAULT_FAMILY) -> Da
     )
 
 
+CATALOGUE_COLUMNS = ("title", "context", "family", "model", "feature_list", "battery", "upload_date", "price", "status", "location", "img_url")
+
+
+def catalogue_rows(df: DataFrame, families: Sequence[catalogue.Family]) -> DataFrame:
+    """A row per listing and family with a rule for its title, with text and enriched columns."""
+    title, context = F.col("title"), F.col("context")
+    labels = F.array(*[F.struct(F.lit(f.name).alias("family"), catalogue.classify_model(title, f).alias("model")) for f in families])
+    found = df.withColumn("_labels", F.filter(labels, lambda label: label["model"] != catalogue.UNCLASSIFIED)).where(F.size("_labels") > 0)
+    enriched = found.withColumns(
+        {
+            "feature_list": text.feature_list_text(title, context),
+            "battery": text.extract_battery(context),
+            "location": text.fill_location(F.col("location")),
+        }
+    )
+    return enriched.select("*", F.inline("_labels")).select(*CATALOGUE_COLUMNS)
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in ascending order of every column, nulls first."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)

@@ -34,12 +34,16 @@ def dealer(col: str) -> str:
     return "(" + " OR ".join(f"contains({col}, '{w}')" for w in words) + ")"
 
 
-def clean_listings_sql(source: str = "raw_listings") -> str:
+def typed_listings_sql(source: str = "raw_listings") -> str:
+    return f"""SELECT id, title, context, {lenient_int('price')} AS price, {parsed_date('upload_date')} AS upload_date,
+         location, {lenient_int('status')} AS status, img_url
+  FROM {source}"""
+
+
+def clean_listings_sql(typed: str = typed_listings_sql()) -> str:
     return f"""
 WITH typed AS (
-  SELECT id, title, context, {lenient_int('price')} AS price, {parsed_date('upload_date')} AS upload_date,
-         location, {lenient_int('status')} AS status, img_url
-  FROM {source}
+  {typed}
 ), kept AS (
   SELECT * FROM typed
   WHERE upload_date IS NOT NULL AND context IS NOT NULL AND NOT {dealer('context')}
