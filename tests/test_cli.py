@@ -37,6 +37,8 @@ def test_cli_runs_jobs(spark, sf0001, tmp_path, capsys):
     shutil.copy(os.path.join(sf0001, "stored_pages.parquet"), source / "a.parquet")
     assert main(["stream", "hourly", "--source", str(source), "--state", str(out / "hourly")]) == 0
     assert main(["stream", "hourly", "--source", str(source), "--state", str(out / "hourly")]) == 0
+    for _ in range(2):
+        assert main(["stream", "alerts", "--source", str(source), "--state", str(out / "alerts"), "--lateness", "60 days"]) == 0
     printed = capsys.readouterr().out.splitlines()
     assert printed[1] == "posts=0 rejects=0"
-    assert printed[-1] == printed[-2]
+    assert printed[-1] == printed[-2] and printed[-3] == printed[-4]
