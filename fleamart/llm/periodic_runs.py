@@ -108,7 +108,7 @@ def with_repeated_phrase(words: np.ndarray, lengths: np.ndarray, size: int) -> n
 def _search(texts: list[str | None], exponent: int, shortest: int) -> list[tuple[int, list[tuple[int, int, int]], str]]:
     """Number of words, runs and collapsed text of each text; up to 65,536 texts."""
     split = [_WORD.findall(t or "") for t in texts]
-    lengths = np.array([len(words) for words in split])
+    lengths = np.array([len(words) for words in split], np.int64)
     numbers: dict[str, int] = {}
     every = np.fromiter(map(numbers.setdefault, (w for words in split for w in words), count()), np.int64, lengths.sum())
     ends = np.cumsum(lengths)

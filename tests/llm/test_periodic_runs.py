@@ -61,3 +61,10 @@ def test_long_and_odd_texts(spark):
         assert longest(found[doc]) == (0, None, None, None, None)
         assert (found[doc].runs_sha256, found[doc].collapsed_sha256) == (digest(""), digest(left))
     assert queries.periodic_passages(frame.where("false")).count() == 0
+
+
+def test_a_batch_may_end_with_a_very_long_text(spark):
+    frame = spark.createDataFrame([(0, "one two three " * 80_000)], "doc_id LONG, text STRING")
+    assert len(frame.first().text) > periodic_runs._CHARACTERS_AT_ONCE
+    (found,) = periodic_runs.collapse_runs(frame).collect()
+    assert [tuple(r) for r in found.periodic.runs] == [(0, 240_000, 3)] and found.periodic.collapsed == "one two three"
