@@ -118,3 +118,17 @@ def test_components_stay_exact_when_hub_hashes_collide(spark, sf0001):
     forced = {r.node: r.label for r in components.components(edges, nodes, hub_hash=few).collect()}
     assert forced == exact
     assert len(set(exact.values())) < len(exact)
+
+
+def test_texts_that_only_share_phrases_are_no_candidates(spark):
+    import random
+
+    dice = random.Random(5)
+    # Made-up phrases for the test: every text shares most of its own with many others.
+    phrases = ["".join(dice.choice("abcdefghijklmnop") for _ in range(20)) for _ in range(24)]
+    texts = [" ".join(dice.sample(phrases, 5)) for _ in range(500)]
+    sets = [_grams(t) for t in texts]
+    want = {(a, b) for a, b in combinations(range(500), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = similarity.candidate_pairs(spark.createDataFrame(list(enumerate(texts)), "tid long, text string"), 0.8, 200).collect()
+    assert want <= {tuple(r) for r in found}
+    assert len(found) < len(want) + 100
