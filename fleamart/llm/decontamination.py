@@ -67,13 +67,19 @@ class Vocabulary:
         self.words = np.unique(words)
         # Most words of a text are none of these; a table of 2**20 flags says so at once.
         self.flags = np.zeros(1 << 20, bool)
-        self.flags[self.words >> np.uint64(44)] = True
+        slots = self.words >> np.uint64(44)
+        self.flags[slots] = True
+        self.first = np.searchsorted(slots, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
+        self.deepest = int(np.unique(slots, return_counts=True)[1].max(initial=1))
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         out = np.full(len(hashes), -1)
         likely = np.flatnonzero(self.flags[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.words, hashes[likely]), len(self.words) - 1)
-        right = self.words[place] == hashes[likely]
+        wanted = hashes[likely]
+        place = self.first[wanted >> np.uint64(44)]
+        for _ in range(self.deepest - 1):
+            place = np.minimum(place + (self.words[place] < wanted), len(self.words) - 1)
+        right = self.words[place] == wanted
         out[likely[right]] = place[right]
         return out
 
@@ -226,8 +232,8 @@ class SharedWords:
         passage, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.counts))
         counts = self.counts[word]
         entry = np.repeat(self.first[word] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        held = np.zeros(passages * len(self.needed), np.int32)
-        np.add.at(held, np.repeat(passage * len(self.needed), counts) + self.owners[entry], self.places[entry])
+        cell = np.repeat(passage * len(self.needed), counts) + self.owners[entry]
+        held = np.bincount(cell, weights=self.places[entry], minlength=passages * len(self.needed))
         return held.reshape(passages, -1) >= self.needed
 
 
