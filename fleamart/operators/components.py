@@ -1,25 +1,24 @@
 """Connected components of listings linked through shared values ("hubs").
 
 Listings are linked when they share a hub value, such as a body text. Instead of
-emitting every pair of listings that share a hub, each listing is joined to its
-hubs, and labels flow node -> hub -> node: every round, each hub takes the least
-label of its listings and each listing the least label of its hubs. The loop ends
-when no label changes; each round's labels are checkpointed to cut the lineage.
-Hub values are replaced by 64-bit ids once (hashes checked to be collision-free,
-else exact numbering), so the rounds shuffle only small keys.
-After each round every node also takes the label of its label (pointer jumping),
-so a long chain of reposts converges in logarithmically many rounds.
+emitting every pair of listings that share a hub, each listing is linked to the least
+one of its hub. These links are then contracted: every node merges into its least
+neighbour, and links within a merged node drop out, until none is left. Each round
+leaves a fraction of the nodes, so all rounds together take little more than the first,
+however long the chains of reposts are.
+Nodes and hub values are replaced by 64-bit ids once (hashes checked to be
+collision-free, else exact numbering), so the rounds shuffle only small keys. Hashes
+also put the nodes in random order, which keeps the number of rounds low.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleamart.session import checkpoint_root, checkpointed, staged
+from fleamart.session import checkpointed, staged
 
 
 _log = logging.getLogger(__name__)
@@ -57,50 +56,68 @@ def in_blocks(links: DataFrame, block_rows: int) -> DataFrame:
     return blocked.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).drop("_split")
 
 
+def node_ids(nodes: DataFrame, node_hash=F.xxhash64) -> tuple[DataFrame, bool]:
+    """Distinct (node, id) with a 64-bit id for each node, and whether the ids are the nodes' hashes.
+
+    Nodes are numbered instead if two of them share a hash.
+    """
+    named = staged(nodes.select("node").where(F.col("node").isNotNull()).distinct().withColumn("id", node_hash("node").cast("long")), "node-ids")
+    if named.groupBy("id").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") > 1).limit(1).count() == 0:
+        return named, True
+    _log.warning("node hashes collide; numbering nodes exactly")
+    return staged(named.select("node").withColumn("id", F.monotonically_increasing_id()), "node-ids"), False
+
+
+def linked_pairs(links: DataFrame, block_rows: int) -> DataFrame:
+    """Distinct pairs (a, b), a > b, that connect the nodes of each hub: (node, hub_id) ``links`` without a pair for every two nodes.
+
+    Each node is paired with the least one of its block, and that one with the least of the hub.
+    """
+    block = Window.partitionBy("hub_id", "block")
+    headed = in_blocks(links, block_rows).withColumn("head", F.min("node").over(block))
+    heads = headed.where(F.col("blocks") > 1).select("hub_id", "head").distinct()
+    tops = heads.withColumn("top", F.min("head").over(Window.partitionBy("hub_id")))
+    pairs = headed.select(F.col("node").alias("a"), F.col("head").alias("b")).unionByName(tops.select(F.col("head").alias("a"), F.col("top").alias("b")))
+    return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
+def contracted(pairs: DataFrame) -> DataFrame:
+    """(id, root) of every node in ``pairs`` (a, b); nodes have the same root if pairs connect them."""
+    merges = []
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Staged, so that the joins can split a node with very many neighbours.
+        merged = staged(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root")), "merged-nodes")
+        merges.append(merged)
+        moved = pairs.join(merged.select(F.col("id").alias("a"), F.col("root").alias("root_a")), "a")
+        moved = moved.join(merged.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b").where(F.col("root_a") != F.col("root_b"))
+        pairs = staged(moved.select(F.greatest("root_a", "root_b").alias("a"), F.least("root_a", "root_b").alias("b")).distinct(), "links")
+        left = pairs.count()
+        _log.info("contraction round %d: %d links left", len(merges), left)
+        if left == 0:
+            break
+    roots = merges.pop()
+    while merges:
+        later = roots.select(F.col("id").alias("root"), F.col("root").alias("later"))
+        roots = staged(merges.pop().join(later, "root", "left").select("id", F.coalesce("later", "root").alias("root")), "roots")
+    return roots
+
+
 def components(edges: DataFrame, nodes: DataFrame, hub_hash=F.xxhash64, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Label every node with the least node key of its component.
 
     ``edges`` has columns (node STRING, hub) and ``nodes`` has (node STRING). Nodes
-    without edges form components of their own. Returns (node, label).
+    without edges form components of their own. Returns (node, label). ``hub_hash``
+    gives the ids of hubs and nodes.
     """
-    checkpoint_root(edges.sparkSession)
-    links = in_blocks(hub_links(edges, hub_hash), block_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    # Two copies of the links, partitioned by node and by hub, and labels partitioned by
-    # node: checkpoints keep their partitioning, so the joins of every round on these
-    # keys need no exchange, and each round shuffles only the two small aggregations.
-    by_node = checkpointed(links.select("node", "hub_id", "blocks").repartition("node"))
-    by_hub = checkpointed(links.select("node", "hub_id", "block").repartition("hub_id", "block"))
-    links.unpersist()
-    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")).repartition("node"))
-    rounds = 0
-    while True:
-        rounds += 1
-        hub_label = by_node.join(labels, "node").groupBy("hub_id", "blocks").agg(F.min("label").alias("hub_label"))
-        every_block = hub_label.select("hub_id", "hub_label", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        reached = by_hub.join(every_block, ["hub_id", "block"]).groupBy("node").agg(F.min("hub_label").alias("reached"))
-        propagated = labels.join(reached, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("step_label"),
-            F.col("label").alias("old_label"),
-        )
-        # Pointer jumping: a label is itself a node of the same component, so taking the
-        # label's own label is safe and halves the remaining distance along a chain.
-        via = propagated.select(F.col("node").alias("step_label"), F.col("step_label").alias("jump_label"))
-        updated = (
-            propagated.join(via, "step_label", "left")
-            .select(
-                "node",
-                F.least(F.col("step_label"), F.coalesce(F.col("jump_label"), F.col("step_label"))).alias("new_label"),
-                "old_label",
-            )
-            .repartition("node")
-        )
-        updated = checkpointed(updated)
-        changed = updated.where(F.col("new_label") < F.col("old_label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        _log.info("component labels round %d: %s", rounds, "changed" if changed else "stable")
-        if changed == 0:
-            return labels
+    named, hashed = node_ids(nodes, hub_hash)
+    links = hub_links(edges.where(F.col("node").isNotNull()), hub_hash)
+    links = links.withColumn("node", hub_hash("node").cast("long")) if hashed else links.join(named, "node").select(F.col("id").alias("node"), "hub_id")
+    pairs = staged(linked_pairs(staged(links, "hub-links"), block_rows), "links")
+    rooted = staged(named.join(contracted(pairs), "id").select("node", "root"), "rooted-nodes")
+    least = staged(rooted.groupBy("root").agg(F.min("node").alias("label")), "labels")
+    linked = rooted.join(least, "root").select("node", "label")
+    return staged(named.select("node").join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label")), "labels")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleamart.operators import components, similarity
-from fleamart.session import checkpointed
+from fleamart.session import staged
 from fleamart.sources.tables import read_table
 
 
@@ -15,20 +15,22 @@ def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Each (market, id) gets the least ``market/id`` of its group and the group's size.
     """
+    # Texts are compared by their SHA-256 digests, so that whole texts are never shuffled.
+    # The length keeps a title apart from the price after it.
+    body = F.when(F.col("context") != "", F.sha2(F.concat(F.lit("body:"), "context"), 256))
+    title = F.when(F.col("title") != "", F.sha2(F.concat(F.lit("title:"), F.octet_length("title"), F.lit(":"), "title", "price"), 256))
     # The de-duplicated listings feed the nodes and both kinds of hubs; they are
     # written once so their shuffle is not repeated for each use.
-    raw = checkpointed(
-        read_table(spark, folder, "raw_listings").select("market", "id", "title", "context", "price").dropDuplicates(["market", "id"])
+    raw = staged(
+        read_table(spark, folder, "raw_listings")
+        .select("market", "id", F.unhex(body).alias("body"), F.unhex(title).alias("title"))
+        .dropDuplicates(["market", "id"])
+        .withColumn("node", F.concat("market", F.lit("/"), "id")),
+        "listing-hubs",
     )
-    node = F.concat(F.col("market"), F.lit("/"), F.col("id"))
-    by_body = raw.where(F.col("context").isNotNull() & (F.col("context") != "")).select(
-        node.alias("node"), F.struct(F.lit("body").alias("kind"), F.col("context").alias("a"), F.lit(None).cast("string").alias("b")).alias("hub")
-    )
-    by_title = raw.where(F.col("title").isNotNull() & (F.col("title") != "") & F.col("price").isNotNull()).select(
-        node.alias("node"), F.struct(F.lit("title").alias("kind"), F.col("title").alias("a"), F.col("price").alias("b")).alias("hub")
-    )
-    nodes = raw.select(node.alias("node"), "market", "id")
-    labels = components.components(by_body.unionByName(by_title), nodes.select("node"))
+    nodes = raw.select("node", "market", "id")
+    hubs = raw.select("node", F.explode(F.array("body", "title")).alias("hub")).where(F.col("hub").isNotNull())
+    labels = components.components(hubs, nodes.select("node"))
     sized = components.component_sizes(labels)
     return nodes.join(sized, "node").select("market", "id", F.col("label").alias("group_id"), "group_size")
 

@@ -91,6 +91,17 @@ def test_components_on_a_long_chain(spark):
     assert got["z1"] == "z1" and got["z2"] == "z2"
 
 
+def test_long_chains_take_few_rounds(spark, caplog):
+    from fleamart.operators import components
+
+    # Made-up chain for the test: each of 300 nodes shares a hub with the next one.
+    edges = spark.createDataFrame([(f"n{i + j:04d}", f"h{i}") for i in range(299) for j in (0, 1)], "node string, hub string")
+    with caplog.at_level("INFO", logger=components.__name__):
+        got = components.components(edges, edges.select("node")).collect()
+    assert {r.label for r in got} == {"n0000"} and len(got) == 300
+    assert 1 <= sum("round" in r.getMessage() for r in caplog.records) <= 20
+
+
 def test_components_of_a_hot_hub_are_split_and_stay_whole(spark):
     from fleamart.operators import components
 
